@@ -54,7 +54,7 @@ def feature_ranges(df: DataFrame, columns: list[str], cat_threshold: int = 10) -
     """
     types = dict(df.dtypes)
     numeric = [c for c in columns if types[c] != "string"]
-    first = df.agg(*[F.approx_count_distinct(c, 0.01).alias(f"a__{c}") for c in columns],
+    first = df.agg(*[F.approx_count_distinct(c).alias(f"a__{c}") for c in columns],
                    *[F.min(c).cast("double").alias(f"mn__{c}") for c in numeric],
                    *[F.max(c).cast("double").alias(f"mx__{c}") for c in numeric]).first()
     # the sketch error is far below the margin, so larger columns cannot be categorical
