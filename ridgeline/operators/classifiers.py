@@ -18,6 +18,7 @@ from ridgeline.operators import linear as lin
 from ridgeline.operators.base import StateModel
 from ridgeline.operators.sampling import class_sizes
 from ridgeline.operators.scaling import ColumnScaler
+from ridgeline.operators.trainer import partition_sum, softmax_rows
 
 
 class LinearClassifierModel(StateModel):
@@ -172,40 +173,34 @@ def softmax_gd(df: DataFrame, features: list[str], label: str, scaling: str = "z
     n_tr = next((r["count"] for r in counts if not r["_v"]), 0)
     n_va = next((r["count"] for r in counts if r["_v"]), 0)
     best, best_state, bad, hist, best_epoch = np.inf, (W.copy(), b.copy()), 0, [], 0
+    size = K * d + K + 2
     for ep in range(epochs):
-        lg = []
-        for k in range(K):
-            z = F.lit(float(b[k]))
-            for j, c in enumerate(features):
-                z = z + F.col(c) * F.lit(float(W[k, j]))
-            lg.append(z)
-        mx = F.greatest(*lg) if K > 1 else lg[0]
-        ex = [F.exp(z - mx) for z in lg]
-        tot = ex[0]
-        for e in ex[1:]:
-            tot = tot + e
-        p = [e / tot for e in ex]
-        ptrue = F.element_at(F.array(*p), F.col("_y") + 1)
-        nll = -F.log(ptrue + F.lit(1e-15))
-        tr = ~F.col("_v")
-        aggs = [F.sum(F.when(tr, nll)).alias("lt"), F.sum(F.when(~tr, nll)).alias("lv")]
-        for k in range(K):
-            r = p[k] - (F.col("_y") == k).cast("double")
-            aggs.append(F.sum(F.when(tr, r)).alias(f"gb{k}"))
-            for j, c in enumerate(features):
-                aggs.append(F.sum(F.when(tr, r * F.col(c))).alias(f"g{k}_{j}"))
-        row = both.agg(*aggs).first()
-        lt = (row["lt"] or 0.0) / max(n_tr, 1)
-        lv = (row["lv"] or 0.0) / max(n_va, 1)
-        hist.append((lt, lv))
+        Wc, bc = W.copy(), b.copy()
+
+        def sums(pdf, Wc=Wc, bc=bc):
+            X = pdf[features].to_numpy(dtype=float)
+            y = pdf["_y"].to_numpy()
+            v = pdf["_v"].to_numpy(dtype=bool)
+            P = softmax_rows(X @ Wc.T + bc)
+            nll = -np.log(P[np.arange(len(y)), y] + 1e-15)
+            R = P.copy()
+            R[np.arange(len(y)), y] -= 1.0
+            R[v] = 0.0
+            return np.concatenate([(R.T @ X).ravel(), R.sum(axis=0),
+                                   [nll[~v].sum(), nll[v].sum()]])
+
+        g = partition_sum(both, sums, size)
+        lt = g[-2] / max(n_tr, 1)
+        lv = g[-1] / max(n_va, 1)
+        hist.append((float(lt), float(lv)))
         if lv < best:
             best, best_state, bad, best_epoch = lv, (W.copy(), b.copy()), 0, ep + 1
         else:
             bad += 1
             if bad >= patience:
                 break
-        gW = np.array([[row[f"g{k}_{j}"] or 0.0 for j in range(d)] for k in range(K)]) / max(n_tr, 1)
-        gb = np.array([row[f"gb{k}"] or 0.0 for k in range(K)]) / max(n_tr, 1)
+        gW = g[:K * d].reshape(K, d) / max(n_tr, 1)
+        gb = g[K * d:K * d + K] / max(n_tr, 1)
         W = W - lr * (gW + l2 * W)
         b = b - lr * gb
     both.unpersist()

@@ -66,7 +66,7 @@ class DesignFit:
 
     def mse(self, m: lin.Moments, w: np.ndarray) -> float | None:
         XtX, Xty, yty, n = self.blocks(m)
-        return lin.sse(XtX, Xty, yty, w) / n if n else None
+        return float(lin.sse(XtX, Xty, yty, w) / n) if n else None
 
     @property
     def price_range(self) -> float:
@@ -335,6 +335,6 @@ def softmax_early_stop(spark: SparkSession, root: str) -> DataFrame:
                       "_t", "id", out="_r", with_group_size="_n")
     r = r.withColumn("_hold", F.col("_r") >= F.col("_n") - F.floor(F.col("_n") * F.lit(0.1)))
     model = softmax_gd(r.filter(~F.col("_hold")), ["area_m2"], "rooms", scaling="minmax",
-                       validation=r.filter(F.col("_hold")), lr=0.5, epochs=300, patience=30)
+                       validation=r.filter(F.col("_hold")), lr=1.0, epochs=150, patience=20)
     return spark.createDataFrame(model.history_rows(),
                                  "epoch int, train_loss double, val_loss double, is_best boolean")
