@@ -37,7 +37,7 @@ class LinearClassifierModel(StateModel):
     def logits(self) -> list[Column]:
         s = self.fitted
         out = []
-        for k in range(len(s["labels"])):
+        for k in range(len(s["W"])):
             z = F.lit(float(s["b"][k]))
             for j in range(len(s["features"])):
                 z = z + self._x(j) * F.lit(float(s["W"][k][j]))

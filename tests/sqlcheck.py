@@ -21,12 +21,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if hasattr(v, "item") and not isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) >= 1:
+        return tuple(_norm(x) for x in list(v))
+    if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):
         return None if math.isnan(v) else v
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in list(v))
     return v
 
 
