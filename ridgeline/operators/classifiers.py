@@ -104,13 +104,15 @@ def _mllib_fit(df: DataFrame, features: list[str], label: str, labels: list, fam
 
 def logistic_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0,
                  weight: str | None = None, multinomial: bool | None = None,
-                 max_iter: int = 1000, tol: float = 1e-10,
+                 max_iter: int = 50, tol: float = 1e-10,
                  scale: dict | None = None) -> LinearClassifierModel:
-    """Regularised logistic regression run to convergence by MLlib's L-BFGS.
+    """Regularised logistic (binary) or softmax (multinomial) regression, to convergence.
 
-    ``l2`` is λ in the objective Σᵢwᵢℓᵢ/n + λ‖β‖²/(2n) (binary, weighted) or
-    Σᵢℓᵢ/n + λ‖W‖²/(2n) (multinomial); the intercept is never penalised. MLlib divides
-    the weighted loss by Σw, so its ``regParam`` is λ/Σw (λ/n unweighted).
+    ``l2`` is λ in the objective Σᵢwᵢℓᵢ/n + λ‖β‖²/(2n) with n the number of rows and
+    the intercepts unpenalised. It is minimised by damped Newton steps: every step is one
+    pass over the rows that returns the loss, gradient and Hessian as partition sums
+    (a few hundred numbers), so a fit takes a handful of passes instead of the hundreds
+    a first-order method needs, and the result is the minimiser to ``tol``.
     """
     labels = _labels(df, label)
     if multinomial is None:
@@ -119,21 +121,81 @@ def logistic_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0
     if scale:
         d = df.withColumns({c: ((F.col(c) - F.lit(o)) / F.lit(s)) if s else F.lit(0.0)
                             for c, (o, s) in scale.items()})
-    if weight:
-        total_w = d.agg(F.sum(weight)).first()[0]
-    else:
-        total_w = d.filter(F.col(label).isNotNull()).count()
-    reg = l2 / total_w if total_w else 0.0
-    m = _mllib_fit(d, features, label, labels, "multinomial" if multinomial else "binomial",
-                   reg, weight, max_iter, tol, False)
-    if multinomial:
-        W = m.coefficientMatrix.toArray().tolist()
-        b = list(m.interceptVector.toArray())
-    else:
-        W = [list(m.coefficients.toArray())]
-        b = [float(m.intercept)]
-    return LinearClassifierModel({"features": features, "labels": labels, "W": W, "b": b,
-                                  "scale": scale or {}})
+    idx = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(label)) - 1
+    d = (d.select(*[F.col(c).cast("double").alias(c) for c in features],
+                  idx.cast("int").alias("_y"),
+                  (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"))
+         .dropna(subset=features + ["_y"]).persist())
+    K = len(labels) if multinomial else 1
+    p = len(features) + 1
+    size = 1 + K * p + (K * p) ** 2 + 1
+    n = None
+
+    def sums(beta: np.ndarray):
+        B = beta.reshape(K, p)
+
+        def fn(pdf):
+            X = np.column_stack([np.ones(len(pdf)), pdf[features].to_numpy(dtype=float)])
+            y = pdf["_y"].to_numpy()
+            w = pdf["_w"].to_numpy(dtype=float)
+            Z = X @ B.T
+            if K == 1:
+                z = Z[:, 0]
+                pr = 1.0 / (1.0 + np.exp(-z))
+                t = (y == 1).astype(float)
+                loss = np.sum(w * (np.logaddexp(0.0, z) - t * z))
+                g = X.T @ (w * (pr - t))
+                H = (X * (w * pr * (1 - pr))[:, None]).T @ X
+            else:
+                P = softmax_rows(Z)
+                T_ = np.zeros_like(P)
+                T_[np.arange(len(y)), y] = 1.0
+                m = Z.max(axis=1)
+                lse = m + np.log(np.exp(Z - m[:, None]).sum(axis=1))
+                loss = np.sum(w * (lse - Z[np.arange(len(y)), y]))
+                g = ((P - T_) * w[:, None]).T @ X
+                H = np.zeros((K * p, K * p))
+                for a in range(K):
+                    for b in range(K):
+                        c = P[:, a] * ((a == b) - P[:, b]) * w
+                        H[a * p:(a + 1) * p, b * p:(b + 1) * p] = (X * c[:, None]).T @ X
+            return np.concatenate([[loss], np.ravel(g), np.ravel(H), [len(pdf)]])
+
+        v = partition_sum(d, fn, size)
+        return v[0], v[1:1 + K * p], v[1 + K * p:-1].reshape(K * p, K * p), v[-1]
+
+    pen = np.ones((K, p))
+    pen[:, 0] = 0.0
+    pen = pen.ravel()
+    beta = np.zeros(K * p)
+    loss, g, H, n = sums(beta)
+    n = max(n, 1.0)
+
+    def objective(lv, b):
+        return lv / n + l2 * float(np.sum(pen * b * b)) / (2 * n)
+
+    f = objective(loss, beta)
+    for _ in range(max_iter):
+        grad = g / n + l2 * pen * beta / n
+        hess = H / n + np.diag(l2 * pen / n)
+        step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            lc, gc, Hc, _ = sums(cand)
+            fc = objective(lc, cand)
+            if fc <= f + 1e-15 or t < 1e-6:
+                break
+            t /= 2
+        done = abs(f - fc) <= tol * max(1.0, abs(f)) and float(np.max(np.abs(t * step))) < 1e-7
+        beta, f, loss, g, H = cand, fc, lc, gc, Hc
+        if done:
+            break
+    d.unpersist()
+    B = beta.reshape(K, p)
+    return LinearClassifierModel({"features": features, "labels": labels,
+                                  "W": B[:, 1:].tolist(), "b": B[:, 0].tolist(),
+                                  "scale": scale or {}, "objective": f})
 
 
 def softmax_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0,

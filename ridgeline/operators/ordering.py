@@ -87,3 +87,35 @@ def _rank_in_buckets(d: DataFrame, order: Column, tie: Column, by: list[str], ou
     else:
         res = res.drop("_gsize")
     return res.drop("_bk", "_off")
+
+
+def running_sum(df: DataFrame, by: list[str], order: str, cols: list[str], prefix: str = "_c",
+                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``<prefix><c>``: the sum of ``c`` over rows of the same group whose ``order``
+    value is at most this row's (ties included), for every column ``c`` of ``cols``.
+
+    Small inputs use one window per group. Large inputs are cut, per group, into value
+    ranges at approximate quantiles of ``order``; each range is summed on its own and
+    shifted by the totals of the ranges before it, so a group with many values is
+    spread over many tasks and the sums stay exact.
+    """
+    names = {c: f"{prefix}{c}" for c in cols}
+    n = df.count()
+    b = _n_buckets(n, rows_per_bucket)
+    if b == 1:
+        w = Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+        return df.withColumns({names[c]: F.sum(c).over(w) for c in cols})
+    probs = [i / b for i in range(1, b)]
+    edges = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs,
+                                                    max(10_000, 4 * b)).alias("_edges"))
+    d = (df.join(edges, on=by, how="inner")
+         .withColumn("_bk", F.size(F.filter("_edges", lambda e: e < F.col(order))))
+         .drop("_edges"))
+    tot = d.groupBy(*by, "_bk").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
+    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select(*by, "_bk", *[F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0))
+                                    .alias(f"_off_{c}") for c in cols])
+    d = d.join(offs, on=[*by, "_bk"], how="inner")
+    w = Window.partitionBy(*by, "_bk").orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    d = d.withColumns({names[c]: F.col(f"_off_{c}") + F.sum(c).over(w) for c in cols})
+    return d.drop("_bk", *[f"_off_{c}" for c in cols])

@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 # Largest number of doubles (partitions × vector size) merged on the driver in one go;
 # beyond it partial vectors are merged by executors in a tree first.
 DRIVER_MERGE_LIMIT = 4_000_000
+# Vectors up to this length are always merged on the driver (tens of thousands of
+# partitions of them stay within a few hundred megabytes).
+SMALL_VECTOR = 200
 
 
 def partition_sum(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray], size: int,
@@ -41,10 +44,7 @@ def partition_sum(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray], size:
         yield pd.DataFrame({"g": [acc]})
 
     parts = df.mapInPandas(run, "g array<double>")
-    n_parts = df.rdd.getNumPartitions()
-    if n_parts == 0:
-        return np.zeros(size)
-    if n_parts * size <= DRIVER_MERGE_LIMIT:
+    if size <= SMALL_VECTOR or df.rdd.getNumPartitions() * size <= DRIVER_MERGE_LIMIT:
         # One small vector per partition: merging them on the driver saves a stage.
         return np.sum([np.asarray(r[0], dtype=float) for r in parts.collect()] or
                       [np.zeros(size)], axis=0)

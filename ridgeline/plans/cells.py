@@ -168,7 +168,9 @@ def impute_knn(spark: SparkSession, root: str) -> DataFrame:
 def repaired(spark: SparkSession, root: str) -> DataFrame:
     """Range nulling, mean and mode pre-fill, then neighbour fill of every missing value."""
     pre, fills = _knn_fills(spark, root)
-    return impute.apply_fills(pre, fills, MEASURES, count_col="n_filled")
+    # Several models and reports read the repaired table; keep it instead of repeating
+    # the neighbour search.
+    return impute.apply_fills(pre, fills, MEASURES, count_col="n_filled").persist()
 
 
 def clean_and_impute(spark: SparkSession, root: str) -> DataFrame:
