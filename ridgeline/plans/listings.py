@@ -378,3 +378,20 @@ DUPLICATE_ROWS_SQL = " UNION ALL ".join(
 
 def listing_period(col: str = "listed_at"):
     return period(col)
+
+
+def listing_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The listing ingest run as a stream with durable progress; the final clean table
+    equals the batch ingest."""
+    from ridgeline.streaming.jobs import ingest_listings, read_clean_listings
+    out = run_dir(spark, "listing_stream_ingest")
+    ingest_listings(spark, f"{root.rstrip('/')}/dwellings.parquet", out)
+    return read_clean_listings(spark, out)
+
+
+def missing_profile_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running null counts of every listing column over a stream of listings."""
+    from ridgeline.streaming.jobs import profile_listings
+    out = run_dir(spark, "missing_profile_stream")
+    profile_listings(spark, f"{root.rstrip('/')}/dwellings.parquet", out)
+    return spark.read.parquet(f"{out}/profile")
