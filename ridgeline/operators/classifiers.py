@@ -2,15 +2,14 @@
 
 Fitted models keep their coefficients as literals and score with column expressions
 (linear logits, a max-shifted softmax and an argmax), so scoring is a projection inside
-whole-stage code generation. Fitting uses MLlib's distributed solvers where the
-objective matches, and exact moment aggregates for discriminant analysis.
+whole-stage code generation. Logistic and softmax models are fitted by Newton steps
+whose loss, gradient and Hessian are partition sums; discriminant analysis uses exact
+moment aggregates.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,21 +86,6 @@ def _labels(df: DataFrame, label: str) -> list:
     return sorted(class_sizes(df.filter(F.col(label).isNotNull()), label))
 
 
-def _mllib_fit(df: DataFrame, features: list[str], label: str, labels: list, family: str,
-               reg: float, weight: str | None, max_iter: int, tol: float, standardization: bool):
-    idx = F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(label)) - 1
-    d = (df.select(*features, F.col(label), *([weight] if weight else []))
-         .dropna(subset=features + [label])
-         .withColumn("_label", idx.cast("double")))
-    va = VectorAssembler(inputCols=features, outputCol="_features")
-    lr = LogisticRegression(featuresCol="_features", labelCol="_label", family=family,
-                            regParam=reg, elasticNetParam=0.0, maxIter=max_iter, tol=tol,
-                            standardization=standardization, fitIntercept=True)
-    if weight:
-        lr = lr.setWeightCol(weight)
-    return lr.fit(va.transform(d))
-
-
 def logistic_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0,
                  weight: str | None = None, multinomial: bool | None = None,
                  max_iter: int = 50, tol: float = 1e-10,
@@ -198,14 +182,16 @@ def logistic_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0
                                   "scale": scale or {}, "objective": f})
 
 
-def softmax_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0,
-                max_iter: int = 200) -> LinearClassifierModel:
-    """Multinomial softmax on internally standardised features (MLlib), original scale."""
-    labels = _labels(df, label)
-    m = _mllib_fit(df, features, label, labels, "multinomial", l2, None, max_iter, 1e-8, True)
-    return LinearClassifierModel({"features": features, "labels": labels,
-                                  "W": m.coefficientMatrix.toArray().tolist(),
-                                  "b": list(m.interceptVector.toArray()), "scale": {}})
+def softmax_fit(df: DataFrame, features: list[str], label: str, l2: float = 1.0,
+                max_iter: int = 50) -> LinearClassifierModel:
+    """Multinomial softmax on z-scored features, fitted to convergence by Newton steps.
+
+    The default penalty λ = 1 in Σℓ/n + λ‖W‖²/(2n) is negligible per row but keeps the
+    problem strictly convex when classes are separable."""
+    sc = ColumnScaler(zscore=features).fit(df.dropna(subset=features + [label]))
+    scale = {c: sc.offset_scale(c) for c in features}
+    return logistic_fit(df, features, label, l2=l2, multinomial=True, max_iter=max_iter,
+                        scale=scale)
 
 
 def softmax_gd(df: DataFrame, features: list[str], label: str, scaling: str = "zscore",
