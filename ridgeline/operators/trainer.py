@@ -28,44 +28,74 @@ DRIVER_MERGE_LIMIT = 4_000_000
 SMALL_VECTOR = 200
 
 
-def partition_sum(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray], size: int,
-                  depth: int = 2) -> np.ndarray:
+class _Shipped:
+    """Parameters sent to the tasks of one job as a broadcast variable, released as soon
+    as the job is done, so that repeated steps do not pile up copies in memory."""
+
+    def __init__(self, df: DataFrame, payload):
+        self.bc = df.sparkSession.sparkContext.broadcast(payload) if payload is not None else None
+
+    def value(self):
+        return None if self.bc is None else self.bc.value
+
+    def release(self) -> None:
+        if self.bc is not None:
+            self.bc.destroy()
+
+
+def partition_sum(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
+                  depth: int = 2, payload=None) -> np.ndarray:
     """Sum of ``fn(batch)`` over every Arrow batch of ``df``, a vector of length ``size``.
 
     ``fn`` must be additive over rows (a sum of per-row terms), which makes the result
-    independent of how rows are split into partitions and batches.
+    independent of how rows are split into partitions and batches. With ``payload``
+    (large parameters) ``fn`` is called as ``fn(batch, payload)`` and the payload travels
+    once per executor as a broadcast variable.
     """
+    shipped = _Shipped(df, payload)
+    bc = shipped.bc
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        extra = () if bc is None else (bc.value,)
         acc = np.zeros(size)
         for pdf in batches:
             if len(pdf):
-                acc += np.asarray(fn(pdf), dtype=float)
+                acc += np.asarray(fn(pdf, *extra), dtype=float)
         yield pd.DataFrame({"g": [acc]})
 
-    parts = df.mapInPandas(run, "g array<double>")
-    if size <= SMALL_VECTOR or df.rdd.getNumPartitions() * size <= DRIVER_MERGE_LIMIT:
-        # One small vector per partition: merging them on the driver saves a stage.
-        return np.sum([np.asarray(r[0], dtype=float) for r in parts.collect()] or
-                      [np.zeros(size)], axis=0)
-    vecs = parts.rdd.map(lambda r: np.asarray(r[0], dtype=float))
-    return vecs.treeReduce(np.add, depth=depth)
+    try:
+        parts = df.mapInPandas(run, "g array<double>")
+        if size <= SMALL_VECTOR or df.rdd.getNumPartitions() * size <= DRIVER_MERGE_LIMIT:
+            # One small vector per partition: merging them on the driver saves a stage.
+            return np.sum([np.asarray(r[0], dtype=float) for r in parts.collect()] or
+                          [np.zeros(size)], axis=0)
+        vecs = parts.rdd.map(lambda r: np.asarray(r[0], dtype=float))
+        return vecs.treeReduce(np.add, depth=depth)
+    finally:
+        shipped.release()
 
 
-def partition_results(df: DataFrame, fn: Callable[[pd.DataFrame], np.ndarray], size: int,
+def partition_results(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
                       combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
-                      depth: int = 2) -> np.ndarray:
+                      depth: int = 2, payload=None) -> np.ndarray:
     """Like :func:`partition_sum` but merged with an associative ``combine``; ``fn``
     sees the whole partition at once (used for local training that is then averaged)."""
+    shipped = _Shipped(df, payload)
+    bc = shipped.bc
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        extra = () if bc is None else (bc.value,)
         frames = [b for b in batches if len(b)]
         if frames:
-            yield pd.DataFrame({"g": [np.asarray(fn(pd.concat(frames, ignore_index=True)),
-                                                 dtype=float)]})
-
-    parts = df.mapInPandas(run, "g array<double>")
-    return parts.rdd.map(lambda r: np.asarray(r[0], dtype=float)).treeReduce(combine, depth=depth)
+            yield pd.DataFrame({"g": [np.asarray(fn(pd.concat(frames, ignore_index=True),
+                                                    *extra), dtype=float)]})
+
+    try:
+        parts = df.mapInPandas(run, "g array<double>")
+        return parts.rdd.map(lambda r: np.asarray(r[0], dtype=float)).treeReduce(combine,
+                                                                                depth=depth)
+    finally:
+        shipped.release()
 
 
 def softmax_rows(Z: np.ndarray) -> np.ndarray:

@@ -252,6 +252,7 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
             f1 = metrics.binary_metrics(val.withColumn("_p", p), TARGET, "_p").first()["f1"]
             rows.append((lam, how, float(f1)))
         t.unpersist()
+    s.unpersist()
     best = max(range(len(rows)), key=lambda i: (rows[i][2], -i))
     return spark.createDataFrame([(lam, how, f1, i == best) for i, (lam, how, f1) in enumerate(rows)],
                                  "lambda double, rebalance string, f1 double, is_best boolean")

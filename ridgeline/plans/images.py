@@ -123,6 +123,7 @@ def reconstruction_error(spark: SparkSession, root: str) -> DataFrame:
     d = raw_valid(spark, root).persist()
     m = pca_model(d)
     errs = decompose.reconstruction_errors(d, m, "pixels", ERROR_KS, scale=255.0)
+    d.unpersist()
     return spark.createDataFrame([(k, errs[k]) for k in ERROR_KS], "k int, error double")
 
 

@@ -26,7 +26,11 @@ def build_session(master: str | None = None, app: str = "ridgeline",
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.ui.enabled", "false")
-         .config("spark.ui.showConsoleProgress", "false"))
+         .config("spark.ui.showConsoleProgress", "false")
+         # Iterative fits run many small jobs; keep only recent job records in memory.
+         .config("spark.ui.retainedJobs", "200")
+         .config("spark.ui.retainedStages", "200")
+         .config("spark.sql.ui.retainedExecutions", "50"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
