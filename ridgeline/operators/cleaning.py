@@ -97,6 +97,11 @@ def in_range(c: str, low: float, high: float | None) -> Column:
     return cond
 
 
+def cast_int(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Truncate the listed columns toward zero as integers; absent columns are skipped."""
+    return df.withColumns({c: F.col(c).cast("long") for c in columns if c in df.columns})
+
+
 def null_out_of_range(df: DataFrame, rules: dict[str, tuple[float, float | None]],
                       count_col: str | None = None, flag_prefix: str | None = None) -> DataFrame:
     """Null every value outside its inclusive range; other columns pass through.

@@ -68,12 +68,17 @@ def rank_by_value(df: DataFrame, value: str, tie: str, by: list[str] | None = No
 def _rank_in_buckets(d: DataFrame, order: Column, tie: Column, by: list[str], out: str,
                      b: int, with_group_size: str | None) -> DataFrame:
     counts = d.groupBy(*by, "_bk").agg(F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*by).orderBy("_bk")
+    # The offsets are a running sum over at most MAX_BUCKETS bucket counts per group; a
+    # constant key stands in for an empty grouping.
+    keys = by or ["_all"]
+    if not by:
+        counts = counts.withColumn("_all", F.lit(0))
+    w = Window.partitionBy(*keys).orderBy("_bk")
     offs = counts.select(*by, "_bk",
                          F.coalesce(F.sum("_cnt").over(
                              w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
                          .alias("_off"),
-                         F.sum("_cnt").over(Window.partitionBy(*by)).alias("_gsize"))
+                         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_gsize"))
     # At most MAX_BUCKETS rows per group; broadcast only when the group count is known
     # to be small enough.
     n_groups = 1 if not by else counts.select(*by).distinct().count()
@@ -90,7 +95,7 @@ def _rank_in_buckets(d: DataFrame, order: Column, tie: Column, by: list[str], ou
 
 
 def running_sum(df: DataFrame, by: list[str], order: str, cols: list[str], prefix: str = "_c",
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                rows_per_bucket: int = ROWS_PER_BUCKET, max_rows: int | None = None) -> DataFrame:
     """Add ``<prefix><c>``: the sum of ``c`` over rows of the same group whose ``order``
     value is at most this row's (ties included), for every column ``c`` of ``cols``.
 
@@ -100,7 +105,8 @@ def running_sum(df: DataFrame, by: list[str], order: str, cols: list[str], prefi
     spread over many tasks and the sums stay exact.
     """
     names = {c: f"{prefix}{c}" for c in cols}
-    n = df.count()
+    # A known upper bound on the row count saves counting the input.
+    n = max_rows if max_rows is not None and max_rows <= rows_per_bucket else df.count()
     b = _n_buckets(n, rows_per_bucket)
     if b == 1:
         w = Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)

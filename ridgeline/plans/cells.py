@@ -109,7 +109,15 @@ def null_out_of_range(spark: SparkSession, root: str) -> DataFrame:
     return _nor(d, cell_rules(spark, root)).select("id", *MEASURES)
 
 
-NULL_OUT_OF_RANGE_SQL = None  # built from the range table at run time; see tests
+def _range_case(c: str) -> str:
+    r = f"FROM cell_ranges WHERE column_name = '{c}'"
+    return (f"CASE WHEN isnan({c}) THEN NULL WHEN (SELECT count(*) {r}) = 0 THEN {c} "
+            f"WHEN {c} >= (SELECT low {r}) AND ({c} <= (SELECT high {r}) "
+            f"OR (SELECT high {r}) IS NULL) THEN {c} END AS {c}")
+
+
+NULL_OUT_OF_RANGE_SQL = ("SELECT id, " + ", ".join(_range_case(c) for c in MEASURES)
+                         + " FROM cell_samples")
 
 
 def binary_encode(spark: SparkSession, root: str) -> DataFrame:
@@ -256,3 +264,26 @@ def _smote_schema(df, target, features, key):
 def smote(spark: SparkSession, root: str) -> DataFrame:
     """New minority rows only, with their base, neighbour and interpolation weight."""
     return smote_rows(repaired(spark, root), "diagnosis", MEASURES)
+
+
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+TARGET_CORRELATION_SQL = "WITH c AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, corr({_no_nan(c)}, {_no_nan('diagnosis')}) AS r "
+    f"FROM cell_samples" for c in MEASURES) + """)
+SELECT column_name, r,
+       (row_number() OVER (ORDER BY r IS NULL, abs(r), column_name))::INT AS rank_abs FROM c"""
+
+IMPUTE_MEAN_MODE_SQL = ("WITH d AS (SELECT DISTINCT * FROM cell_samples), n AS (SELECT id, "
+                        + ", ".join(_range_case(c) for c in MEASURES)
+                        + ", cell_type, genetic_mutation FROM d), m AS (SELECT "
+                        + ", ".join(f"avg({c}) AS m_{c}" for c in MEASURES)
+                        + ", " + ", ".join(
+                            f"(SELECT {t} FROM n WHERE {t} IS NOT NULL GROUP BY {t} "
+                            f"ORDER BY count(*) DESC, {t} LIMIT 1) AS o_{t}" for t in TEXT)
+                        + " FROM n) SELECT id, "
+                        + ", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in MEASURES)
+                        + ", " + ", ".join(f"coalesce({t}, o_{t}) AS {t}" for t in TEXT)
+                        + " FROM n, m")

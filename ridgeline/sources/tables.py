@@ -96,3 +96,25 @@ def read_written(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "csv":
         r = r.option("header", "true")
     return r.load(path)
+
+
+def read_wide_vectors(spark: SparkSession, path: str, width: int, label: str | None = "label",
+                      drop_first: bool = False, key: str = "id",
+                      element: T.DataType = T.FloatType()) -> DataFrame:
+    """Read a wide CSV (a header, then one column per vector element) as labelled vectors.
+
+    The first column is the label, or an index to drop when ``drop_first`` is set and
+    ``label`` is None; the next ``width`` columns become ``pixels``. Each row's ``key`` is
+    a hash of its file name and content: the same files always give the same ids on any
+    cluster layout, and exact copies of a row share an id, as repeats should.
+    """
+    raw = spark.read.option("header", "true").csv(path)
+    cols = raw.columns
+    values = cols[1:1 + width] if (label or drop_first) else cols[:width]
+    vec = F.array(*[F.col(f"`{c}`").cast(element) for c in values]).alias("pixels")
+    out = [vec]
+    if label:
+        out.insert(0, F.col(f"`{cols[0]}`").cast("int").alias(label))
+    d = raw.select(F.input_file_name().alias("_file"), *out)
+    ident = F.abs(F.xxhash64("_file", *([label] if label else []), "pixels"))
+    return d.select(ident.alias(key), *([label] if label else []), "pixels")
