@@ -7,10 +7,10 @@ driver only updates model-sized parameters. Seeding draws are exponential races
 a hash of (seed, run, id), so the chosen rows do not depend on partitioning.
 
 Neighbourhoods use a grid equi-join (cells of side ε) with the exact distance applied
-afterwards. DBSCAN clusters are connected components of the core graph, found by
-min-label propagation over the edge table with the lineage cut every round; cores that
-share a cell of side ε/√2 are necessarily within ε of each other and start with a shared
-label, which shortens the propagation. Silhouettes are blocked all-pairs distance sums,
+afterwards. DBSCAN clusters are connected components of the core graph: cores that
+share a cell of side ε/√2 are necessarily within ε of each other, so components are
+found over those cells and their distinct links, by min-label propagation with the
+lineage cut every round. Silhouettes are blocked all-pairs distance sums,
 aggregated per (point, cluster) inside each block so that pairs are never materialised.
 """
 
@@ -342,34 +342,42 @@ def connected_components(nodes: DataFrame, edges: DataFrame, init: str | None =
 def dbscan(pts: DataFrame, eps: float, min_samples: int, key: str = "id", x: str = "x",
            y: str = "y") -> DataFrame:
     """(id, cluster, is_core): clusters numbered by their smallest core id; a border
-    point takes the lowest-numbered adjacent cluster; noise is −1."""
-    spark = pts.sparkSession
+    point takes the lowest-numbered adjacent cluster; noise is −1.
+
+    Connectivity is found on fine cells of side ε/√2 rather than on points: the cores
+    of one fine cell are all within ε of each other, so each cell is internally
+    connected, and two cells are linked when any core pair spans them. The component
+    search then runs over cells and their distinct links, a graph far smaller than the
+    core pairs.
+    """
     pairs = grid_pairs(pts, key, x, y, eps, include_self=True).persist()
     deg = pairs.groupBy(F.col("src").alias(key)).agg(F.count(F.lit(1)).alias("n_within"))
     core = deg.filter(F.col("n_within") >= min_samples).select(key)
     side = eps / math.sqrt(2.0) if eps > 0 else None
-    cells = pts.join(core, key, "left_semi")
     if side:
-        cells = cells.select(F.col(key).alias("node"),
-                             F.concat_ws(":", F.floor(F.col(x) / side).cast("string"),
-                                         F.floor(F.col(y) / side).cast("string")).alias("_cell"))
+        cell = F.concat_ws(":", F.floor(F.col(x) / side).cast("string"),
+                           F.floor(F.col(y) / side).cast("string"))
     else:
-        cells = cells.select(F.col(key).alias("node"),
-                             F.concat_ws(":", F.col(x).cast("string"), F.col(y).cast("string"))
-                             .alias("_cell"))
-    core_edges = (pairs.join(core.withColumnRenamed(key, "src"), "src", "left_semi")
-                  .join(core.withColumnRenamed(key, "dst"), "dst", "left_semi"))
-    comps = connected_components(cells, core_edges, init="_cell")
-    # Clusters numbered by their smallest core id; the count of clusters is small.
-    order = rank_by_value(comps.select("comp").distinct(), "comp", "comp", out="cluster") \
-        .withColumn("cluster", F.col("cluster").cast("int"))
-    core_lab = comps.join(order, "comp").select(F.col("node").alias(key), "cluster")
+        cell = F.concat_ws(":", F.col(x).cast("string"), F.col(y).cast("string"))
+    core_cells = pts.join(core, key, "left_semi").select(F.col(key).alias("node"),
+                                                        cell.alias("cell")).persist()
+    links = (pairs.join(core_cells.select(F.col("node").alias("src"), F.col("cell").alias("a")), "src")
+             .join(core_cells.select(F.col("node").alias("dst"), F.col("cell").alias("b")), "dst")
+             .filter(F.col("a") != F.col("b"))
+             .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    cell_comp = connected_components(core_cells.select(F.col("cell").alias("node")).distinct(),
+                                     links)
+    core_comp = core_cells.join(cell_comp.withColumnRenamed("node", "cell"), "cell")
+    first = core_comp.groupBy("comp").agg(F.min("node").alias("first"))
+    # Clusters numbered in order of their smallest core id.
+    order = rank_by_value(first, "first", "first", out="cluster") \
+        .select("comp", F.col("cluster").cast("int").alias("cluster"))
+    core_lab = core_comp.join(order, "comp").select(F.col("node").alias(key), "cluster")
     border = (pairs.join(core_lab.withColumnRenamed(key, "dst"), "dst")
               .groupBy(F.col("src").alias(key)).agg(F.min("cluster").alias("_b")))
-    out = (pts.select(key).join(core_lab, key, "left").join(border, key, "left")
-           .select(key, F.coalesce("cluster", "_b", F.lit(-1)).cast("int").alias("cluster"),
-                   F.col("cluster").isNotNull().alias("is_core")))
-    return out
+    return (pts.select(key).join(core_lab, key, "left").join(border, key, "left")
+            .select(key, F.coalesce("cluster", "_b", F.lit(-1)).cast("int").alias("cluster"),
+                    F.col("cluster").isNotNull().alias("is_core")))
 
 
 def silhouette_sums(anchors: DataFrame, points: DataFrame, key: str = "id",
