@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app: str = "ridgeline",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     ANSI mode stays on (division by zero raises, so operators use ``try_divide``), AQE
@@ -33,6 +34,9 @@ def build_session(master: str | None = None, app: str = "ridgeline",
          .config("spark.sql.ui.retainedExecutions", "50"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # In local mode the driver's heap also holds every task and cached block.
+        b = b.config("spark.driver.memory", driver_memory)
     return b.getOrCreate()
 
 
