@@ -287,3 +287,19 @@ IMPUTE_MEAN_MODE_SQL = ("WITH d AS (SELECT DISTINCT * FROM cell_samples), n AS (
                         + ", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in MEASURES)
                         + ", " + ", ".join(f"coalesce({t}, o_{t}) AS {t}" for t in TEXT)
                         + " FROM n, m")
+
+DENSITY_CURVE_SQL = ("WITH d AS (SELECT * FROM cell_samples WHERE diagnosis IS NOT NULL "
+                     "AND NOT isnan(diagnosis)), long AS ("
+                     + " UNION ALL ".join(f"SELECT '{c}' AS column_name, diagnosis, "
+                                          f"{_no_nan(c)} AS v FROM d" for c in MEASURES)
+                     + """), v AS (SELECT * FROM long WHERE v IS NOT NULL),
+rng AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM v GROUP BY column_name),
+grp AS (SELECT column_name, diagnosis, count(*) AS n, stddev_samp(v) AS s FROM v
+        GROUP BY column_name, diagnosis HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+grid AS (SELECT column_name, i, lo + i * (hi - lo) / 49.0 AS x FROM rng, range(50) t(i))
+SELECT g.column_name, g.diagnosis, grid.i::INT AS grid_index, grid.x,
+       avg(exp(-0.5 * pow((grid.x - v.v) / (g.s * pow(g.n, -0.2)), 2))
+           / (sqrt(2 * pi()) * g.s * pow(g.n, -0.2))) AS density
+FROM grp g JOIN grid USING (column_name)
+JOIN v ON v.column_name = g.column_name AND v.diagnosis = g.diagnosis
+GROUP BY g.column_name, g.diagnosis, grid.i, grid.x""")

@@ -3,7 +3,6 @@ answer on any partitioning."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from ridgeline.operators import ordering, sampling
 
