@@ -303,3 +303,22 @@ SELECT g.column_name, g.diagnosis, grid.i::INT AS grid_index, grid.x,
 FROM grp g JOIN grid USING (column_name)
 JOIN v ON v.column_name = g.column_name AND v.diagnosis = g.diagnosis
 GROUP BY g.column_name, g.diagnosis, grid.i, grid.x""")
+
+CATEGORICAL_CORRELATION_SQL = """WITH d AS (SELECT * FROM cell_samples),
+lv AS (SELECT 'cell_type' AS column_name, cell_type AS level FROM d
+       WHERE cell_type IS NOT NULL GROUP BY cell_type
+       UNION ALL SELECT 'genetic_mutation', genetic_mutation FROM d
+       WHERE genetic_mutation IS NOT NULL GROUP BY genetic_mutation),
+kept AS (SELECT * FROM lv WHERE level > (SELECT min(level) FROM lv l2
+                                         WHERE l2.column_name = lv.column_name)),
+r AS (SELECT k.column_name, k.level,
+             corr(CASE WHEN (CASE k.column_name WHEN 'cell_type' THEN d.cell_type
+                             ELSE d.genetic_mutation END) = k.level THEN 1.0 ELSE 0.0 END,
+                  d.diagnosis) AS r
+      FROM kept k, d GROUP BY k.column_name, k.level),
+b AS (SELECT column_name, level AS best_level, r AS best_r,
+             row_number() OVER (PARTITION BY column_name
+                                ORDER BY abs(r) DESC NULLS LAST, level) AS pos FROM r)
+SELECT column_name, best_level, best_r,
+       row_number() OVER (ORDER BY abs(best_r) DESC NULLS LAST, column_name) = 1 AS is_best
+FROM b WHERE pos = 1"""
