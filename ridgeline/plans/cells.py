@@ -322,3 +322,25 @@ b AS (SELECT column_name, level AS best_level, r AS best_r,
 SELECT column_name, best_level, best_r,
        row_number() OVER (ORDER BY abs(best_r) DESC NULLS LAST, column_name) = 1 AS is_best
 FROM b WHERE pos = 1"""
+
+
+def _snap_sql(c: str, words: list[tuple[str, str]]) -> str:
+    f = f"strip_accents(lower(trim({c})))"
+    cases = " ".join(f"WHEN levenshtein({f}, '{w}') <= 1 THEN '{label}'" for w, label in words)
+    return f"CASE WHEN {c} IS NULL THEN NULL {cases} ELSE NULL END AS {c}"
+
+
+def _nulled_sql(c: str) -> str:
+    r = f"FROM cell_ranges WHERE column_name = '{c}'"
+    return (f"CASE WHEN {c} IS NOT NULL AND NOT isnan({c}) AND (SELECT count(*) {r}) > 0 "
+            f"AND NOT ({c} >= (SELECT low {r}) AND ({c} <= (SELECT high {r}) "
+            f"OR (SELECT high {r}) IS NULL)) THEN 1 ELSE 0 END")
+
+
+CELL_SAMPLE_INGEST_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM cell_samples) SELECT id, lab, "
+    + ", ".join(_range_case(c) for c in MEASURES) + ", "
+    + _no_nan("diagnosis") + " AS diagnosis, "
+    + _snap_sql("cell_type", [("epithelial", "Epithelial"), ("mesenchymal", "Mesenchymal")])
+    + ", " + _snap_sql("genetic_mutation", [("present", "Present"), ("absent", "Absent")])
+    + ", (" + " + ".join(_nulled_sql(c) for c in MEASURES) + ")::INT AS n_nulled FROM d")
