@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 1 << 16
 _BROADCAST_ROWS = 2_000_000
+# Most quantile edges (over all large groups) that a running sum broadcasts.
+EDGE_BUDGET = 2_000_000
 
 
 def _n_buckets(n: int, rows_per_bucket: int) -> int:
@@ -99,23 +101,34 @@ def running_sum(df: DataFrame, by: list[str], order: str, cols: list[str], prefi
     """Add ``<prefix><c>``: the sum of ``c`` over rows of the same group whose ``order``
     value is at most this row's (ties included), for every column ``c`` of ``cols``.
 
-    Small inputs use one window per group. Large inputs are cut, per group, into value
-    ranges at approximate quantiles of ``order``; each range is summed on its own and
-    shifted by the totals of the ranges before it, so a group with many values is
-    spread over many tasks and the sums stay exact.
+    Groups up to ``rows_per_bucket`` rows are summed by one window each. Larger groups
+    (there are at most n / rows_per_bucket of them) are cut into value ranges at
+    approximate quantiles of ``order``; each range is summed on its own and shifted by
+    the totals of the ranges before it, so a group with many values is spread over many
+    tasks and the sums stay exact. ``max_rows``, an upper bound on the row count, skips
+    the size check when it shows that no group can be large.
     """
     names = {c: f"{prefix}{c}" for c in cols}
-    # A known upper bound on the row count saves counting the input.
-    n = max_rows if max_rows is not None and max_rows <= rows_per_bucket else df.count()
-    b = _n_buckets(n, rows_per_bucket)
-    if b == 1:
-        w = Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
-        return df.withColumns({names[c]: F.sum(c).over(w) for c in cols})
+    plain = Window.partitionBy(*by).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    if max_rows is not None and max_rows <= rows_per_bucket:
+        return df.withColumns({names[c]: F.sum(c).over(plain) for c in cols})
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_gn"))
+    big_sizes = sizes.filter(F.col("_gn") > rows_per_bucket)
+    stat = big_sizes.agg(F.count(F.lit(1)).alias("k"), F.max("_gn").alias("m")).first()
+    if not stat["k"]:
+        return df.withColumns({names[c]: F.sum(c).over(plain) for c in cols})
+    # One edge list per large group, all of the same length, within a fixed budget of
+    # broadcast values.
+    b = max(2, min(MAX_BUCKETS, math.ceil(stat["m"] / rows_per_bucket),
+                   EDGE_BUDGET // stat["k"]))
     probs = [i / b for i in range(1, b)]
-    edges = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), probs,
-                                                    max(10_000, 4 * b)).alias("_edges"))
-    d = (df.join(edges, on=by, how="inner")
-         .withColumn("_bk", F.size(F.filter("_edges", lambda e: e < F.col(order))))
+    big_keys = big_sizes.select(*by)
+    edges = (df.join(F.broadcast(big_keys), on=by, how="left_semi").groupBy(*by)
+             .agg(F.percentile_approx(F.col(order).cast("double"), probs,
+                                      max(10_000, 4 * b)).alias("_edges")))
+    d = (df.join(F.broadcast(edges), on=by, how="left")
+         .withColumn("_bk", F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col(order))),
+                                       F.lit(0)))
          .drop("_edges"))
     tot = d.groupBy(*by, "_bk").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
     before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
