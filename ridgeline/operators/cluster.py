@@ -6,8 +6,9 @@ returns per-run partition sums (counts, coordinate sums, inertia, moments), and
 driver only updates model-sized parameters. Seeding draws are exponential races keyed by
 a hash of (seed, run, id), so the chosen rows do not depend on partitioning.
 
-Neighbourhoods use a grid equi-join (cells of side ε) with the exact distance applied
-afterwards. DBSCAN clusters are connected components of the core graph: cores that
+Neighbourhoods use a grid of cells of side ε: each cell's points meet those of the 3×3
+cells around it in one block, where NumPy tests the exact distances and only per-point
+results leave the task. DBSCAN clusters are connected components of the core graph: cores that
 share a cell of side ε/√2 are necessarily within ε of each other, so components are
 found over those cells and their distinct links, by min-label propagation with the
 lineage cut every round. Silhouettes are blocked all-pairs distance sums,
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.random import uniform
-from ridgeline.operators.neighbours import grid_pairs
+from ridgeline.operators.neighbours import neighbourhood_blocks, within
 from ridgeline.operators.ordering import rank_by_value
 from ridgeline.operators.trainer import partition_results, partition_sum
 
@@ -304,10 +305,22 @@ def gmm_columns(cols: list[str], w, mu, cov) -> tuple[Column, Column]:
 # Neighbourhoods and DBSCAN ---------------------------------------------------------
 
 
-def radius_counts(pts: DataFrame, eps: float, key: str = "id", x: str = "x", y: str = "y") -> DataFrame:
+def radius_counts(pts: DataFrame, eps: float, key: str = "id", x: str = "x", y: str = "y",
+                  block_rows: int = 4096) -> DataFrame:
     """(id, n_within): points at distance <= eps, the point itself included."""
-    pairs = grid_pairs(pts, key, x, y, eps, include_self=True)
-    return pairs.groupBy(F.col("src").alias(key)).agg(F.count(F.lit(1)).alias("n_within"))
+    if eps <= 0:
+        same = pts.groupBy(x, y).agg(F.count(F.lit(1)).alias("n_within"))
+        return pts.join(same, [x, y]).select(key, "n_within")
+    cols = [key, x, y]
+    q, r = neighbourhood_blocks(pts.select(*cols), pts.select(*cols), x, y, eps, block_rows)
+
+    def count(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        n = np.zeros(len(qp), dtype=np.int64)
+        for s0, hit in within(qp, rp, x, y, eps):
+            n[s0:s0 + len(hit)] = hit.sum(axis=1)
+        return pd.DataFrame({key: qp[key].to_numpy(np.int64), "n_within": n})
+
+    return q.cogroup(r).applyInPandas(count, f"{key} long, n_within long")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, init: str | None = None,
@@ -340,42 +353,75 @@ def connected_components(nodes: DataFrame, edges: DataFrame, init: str | None =
 
 
 def dbscan(pts: DataFrame, eps: float, min_samples: int, key: str = "id", x: str = "x",
-           y: str = "y") -> DataFrame:
+           y: str = "y", block_rows: int = 4096) -> DataFrame:
     """(id, cluster, is_core): clusters numbered by their smallest core id; a border
     point takes the lowest-numbered adjacent cluster; noise is −1.
 
-    Connectivity is found on fine cells of side ε/√2 rather than on points: the cores
-    of one fine cell are all within ε of each other, so each cell is internally
-    connected, and two cells are linked when any core pair spans them. The component
-    search then runs over cells and their distinct links, a graph far smaller than the
-    core pairs.
+    Cores come from neighbour counts. Connectivity is found on fine cells of side ε/√2
+    rather than on points: the cores of one fine cell are all within ε of each other, so
+    each fine cell is internally connected, and two fine cells are linked when any core
+    pair spans them. Blocks emit only those links, so the component search runs over
+    cells and their distinct links, a graph far smaller than the core pairs.
     """
-    pairs = grid_pairs(pts, key, x, y, eps, include_self=True).persist()
-    deg = pairs.groupBy(F.col("src").alias(key)).agg(F.count(F.lit(1)).alias("n_within"))
-    core = deg.filter(F.col("n_within") >= min_samples).select(key)
-    side = eps / math.sqrt(2.0) if eps > 0 else None
-    if side:
-        cell = F.concat_ws(":", F.floor(F.col(x) / side).cast("string"),
+    deg = radius_counts(pts, eps, key, x, y, block_rows)
+    core = deg.filter(F.col("n_within") >= min_samples).select(key).persist()
+    cores = pts.join(core, key, "left_semi").select(key, x, y).persist()
+    if eps > 0:
+        side = eps / math.sqrt(2.0)
+        fine = F.concat_ws(":", F.floor(F.col(x) / side).cast("string"),
                            F.floor(F.col(y) / side).cast("string"))
     else:
-        cell = F.concat_ws(":", F.col(x).cast("string"), F.col(y).cast("string"))
-    core_cells = pts.join(core, key, "left_semi").select(F.col(key).alias("node"),
-                                                        cell.alias("cell")).persist()
-    links = (pairs.join(core_cells.select(F.col("node").alias("src"), F.col("cell").alias("a")), "src")
-             .join(core_cells.select(F.col("node").alias("dst"), F.col("cell").alias("b")), "dst")
-             .filter(F.col("a") != F.col("b"))
-             .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+        fine = F.concat_ws(":", F.col(x).cast("string"), F.col(y).cast("string"))
+    core_cells = cores.withColumn("cell", fine).persist()
+    if eps > 0:
+        q, r = neighbourhood_blocks(core_cells, core_cells, x, y, eps, block_rows)
+
+        def link(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+            names, codes = np.unique(np.concatenate([qp["cell"].to_numpy(),
+                                                     rp["cell"].to_numpy()]),
+                                     return_inverse=True)
+            qc, rc = codes[:len(qp)], codes[len(qp):]
+            k = len(names)
+            found = []
+            for s0, hit in within(qp, rp, x, y, eps):
+                qi, ri = np.nonzero(hit)
+                pair = qc[s0 + qi] * k + rc[ri]
+                found.append(np.unique(pair[qc[s0 + qi] != rc[ri]]))
+            pairs = np.unique(np.concatenate(found)) if found else np.zeros(0, dtype=np.int64)
+            return pd.DataFrame({"src": names[pairs // k], "dst": names[pairs % k]})
+
+        links = q.cogroup(r).applyInPandas(link, "src string, dst string").distinct()
+    else:
+        links = core_cells.sparkSession.createDataFrame([], "src string, dst string")
     cell_comp = connected_components(core_cells.select(F.col("cell").alias("node")).distinct(),
                                      links)
     core_comp = core_cells.join(cell_comp.withColumnRenamed("node", "cell"), "cell")
-    first = core_comp.groupBy("comp").agg(F.min("node").alias("first"))
+    first = core_comp.groupBy("comp").agg(F.min(key).alias("first"))
     # Clusters numbered in order of their smallest core id.
     order = rank_by_value(first, "first", "first", out="cluster") \
         .select("comp", F.col("cluster").cast("int").alias("cluster"))
-    core_lab = core_comp.join(order, "comp").select(F.col("node").alias(key), "cluster")
-    border = (pairs.join(core_lab.withColumnRenamed(key, "dst"), "dst")
-              .groupBy(F.col("src").alias(key)).agg(F.min("cluster").alias("_b")))
-    return (pts.select(key).join(core_lab, key, "left").join(border, key, "left")
+    core_lab = core_comp.join(order, "comp").select(key, x, y, "cluster").persist()
+    others = pts.join(core, key, "left_anti").select(key, x, y)
+    if eps > 0:
+        q, r = neighbourhood_blocks(others, core_lab, x, y, eps, block_rows)
+
+        def nearest_label(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+            lab = rp["cluster"].to_numpy(np.int64)
+            best = np.full(len(qp), -1, dtype=np.int64)
+            for s0, hit in within(qp, rp, x, y, eps):
+                masked = np.where(hit, lab[None, :], np.iinfo(np.int64).max)
+                m = masked.min(axis=1) if len(lab) else np.full(len(hit), np.iinfo(np.int64).max)
+                best[s0:s0 + len(hit)] = np.where(m == np.iinfo(np.int64).max, -1, m)
+            keep = best >= 0
+            return pd.DataFrame({key: qp[key].to_numpy(np.int64)[keep],
+                                 "_b": best[keep].astype(np.int32)})
+
+        border = (q.cogroup(r).applyInPandas(nearest_label, f"{key} long, _b int")
+                  .groupBy(key).agg(F.min("_b").alias("_b")))
+    else:
+        border = core_lab.limit(0).select(key, F.col("cluster").alias("_b"))
+    return (pts.select(key).join(core_lab.select(key, "cluster"), key, "left")
+            .join(border, key, "left")
             .select(key, F.coalesce("cluster", "_b", F.lit(-1)).cast("int").alias("cluster"),
                     F.col("cluster").isNotNull().alias("is_core")))
 

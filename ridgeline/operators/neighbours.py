@@ -7,8 +7,10 @@ shuffled, never all pairs, and the final top-k is a window partitioned by query
 Replication is one copy of each query per reference block and one copy of each
 reference per query block, so the work per task is bounded by the block size.
 
-Fixed radius: a grid of cells of side ε turns the distance predicate into an equi-join
-on cell ids (each cell meets its 3×3 neighbourhood), followed by the exact distance.
+Fixed radius: a grid of cells of side ε turns the distance predicate into a cogroup on
+cell ids (each cell's points meet those of its 3×3 neighbourhood, crowded cells cut into
+slices), and the exact distances are tested inside each block with NumPy. Blocks emit
+per-point results (counts, links, nearest labels), never the pairs.
 """
 
 from __future__ import annotations
@@ -84,30 +86,48 @@ def knn(queries: DataFrame, refs: DataFrame, key: str, features: list[str], k: i
             .filter(F.col("nn_rank") <= k))
 
 
-def grid_pairs(df: DataFrame, key: str, x: str, y: str, eps: float,
-               include_self: bool = True) -> DataFrame:
-    """All ordered pairs (src, dst) at Euclidean distance <= eps, via a cell equi-join.
+def neighbourhood_blocks(queries: DataFrame, refs: DataFrame, x: str, y: str, eps: float,
+                         block_rows: int = BLOCK_ROWS):
+    """Queries and references arranged for a grid search of radius ``eps``.
 
-    ε = 0 joins identical coordinates only.
+    Both sides are binned into square cells of side ε, so every reference within ε of a
+    query lies in the 3×3 cells around the query's cell. Each cell's queries form one
+    block (cut into ⌈size / block_rows⌉ slices by a hash of the row, so a crowded cell is
+    spread over many tasks), and every reference is copied to each slice of the nine
+    cells around it. Returns the two sides grouped on (cell, slice), ready to be
+    cogrouped; the distance work then happens inside each block and nothing but its
+    aggregated result leaves the task.
     """
-    if eps <= 0:
-        a = df.select(F.col(key).alias("src"), F.col(x).alias("_x"), F.col(y).alias("_y"))
-        b = df.select(F.col(key).alias("dst"), F.col(x).alias("_x"), F.col(y).alias("_y"))
-        p = a.join(b, ["_x", "_y"]).select("src", "dst", F.lit(0.0).alias("dist"))
-        return p if include_self else p.filter(F.col("src") != F.col("dst"))
-    cx = F.floor(F.col(x) / F.lit(eps)).cast("long")
-    cy = F.floor(F.col(y) / F.lit(eps)).cast("long")
-    a = df.select(F.col(key).alias("src"), F.col(x).alias("ax"), F.col(y).alias("ay"),
-                  cx.alias("cx"), cy.alias("cy"))
+    side = float(eps)
+    # Fresh column identities on each side, so that a table searched against itself is
+    # two independent inputs to the cogroup.
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])
+    refs = refs.select(*[F.col(c).alias(c) for c in refs.columns])
+    cx = F.floor(F.col(x) / F.lit(side)).cast("long")
+    cy = F.floor(F.col(y) / F.lit(side)).cast("long")
+    q = queries.withColumns({"_cx": cx, "_cy": cy})
+    sizes = q.groupBy("_cx", "_cy").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(float(block_rows))).cast("int").alias("_slices"))
+    q = (q.join(sizes, ["_cx", "_cy"])
+         .withColumn("_slice", F.pmod(F.xxhash64(*[F.col(c) for c in queries.columns]),
+                                      F.col("_slices")).cast("int"))
+         .drop("_slices"))
     offsets = F.array(*[F.struct(F.lit(i).alias("dx"), F.lit(j).alias("dy"))
                         for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    b = (df.select(F.col(key).alias("dst"), F.col(x).alias("bx"), F.col(y).alias("by"),
-                   cx.alias("_cx"), cy.alias("_cy"))
-         .withColumn("_o", F.explode(offsets))
-         .select("dst", "bx", "by", (F.col("_cx") + F.col("_o.dx")).alias("cx"),
-                 (F.col("_cy") + F.col("_o.dy")).alias("cy")))
-    dist = F.sqrt(F.pow(F.col("ax") - F.col("bx"), 2) + F.pow(F.col("ay") - F.col("by"), 2))
-    p = a.join(b, ["cx", "cy"]).withColumn("dist", dist).filter(F.col("dist") <= F.lit(eps))
-    if not include_self:
-        p = p.filter(F.col("src") != F.col("dst"))
-    return p.select("src", "dst", "dist")
+    r = (refs.withColumns({"_rx": cx, "_ry": cy}).withColumn("_o", F.explode(offsets))
+         .withColumn("_cx", F.col("_rx") + F.col("_o.dx"))
+         .withColumn("_cy", F.col("_ry") + F.col("_o.dy"))
+         .drop("_o", "_rx", "_ry")
+         .join(sizes, ["_cx", "_cy"])
+         .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
+         .drop("_slices"))
+    return q.groupBy("_cx", "_cy", "_slice"), r.groupBy("_cx", "_cy", "_slice")
+
+
+def within(qp: pd.DataFrame, rp: pd.DataFrame, x: str, y: str, eps: float, chunk: int = 512):
+    """Yield (query slice, boolean matrix of references within eps) in query chunks."""
+    Q = qp[[x, y]].to_numpy(dtype=np.float64)
+    R = rp[[x, y]].to_numpy(dtype=np.float64)
+    for s0 in range(0, len(Q), chunk):
+        D = np.sqrt(((Q[s0:s0 + chunk, None, :] - R[None, :, :]) ** 2).sum(-1))
+        yield s0, D <= eps

@@ -47,6 +47,12 @@ def test_radius_counts_and_dbscan_match_brute_force(spark):
     db = cluster.dbscan(df, 0.2, 8).toPandas().sort_values("id")
     assert (db.cluster.values == lab).all()
     assert (db.is_core.values == core).all()
+    # Crowded cells cut into many slices give the same answer.
+    sliced = cluster.dbscan(df, 0.2, 8, block_rows=7).toPandas().sort_values("id")
+    assert (sliced.cluster.values == lab).all()
+    lab0, core0, deg0 = _brute_dbscan(X, 0.0, 2)
+    same = cluster.dbscan(df, 0.0, 2).toPandas().sort_values("id")
+    assert (same.cluster.values == lab0).all()
 
 
 def test_silhouette_matches_brute_force(spark):
