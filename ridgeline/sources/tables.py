@@ -74,6 +74,12 @@ def read_table(spark: SparkSession, root: str, name: str, nan_as_null: bool = Tr
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 fmt: str = "parquet", header: bool = True) -> str:
     """Write ``df`` to ``path`` (overwrite), optionally partitioned; returns the path."""
+    if partition_by:
+        # Range-partition on the folder columns and a row hash: each task then writes to
+        # few folders (few files in all), and a very large folder value still spreads
+        # over several tasks instead of one.
+        df = df.repartitionByRange(*[F.col(c) for c in partition_by],
+                                   F.xxhash64(*[F.col(c) for c in df.columns]))
     w = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         w = w.option("header", str(header).lower())
