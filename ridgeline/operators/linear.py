@@ -10,7 +10,7 @@ algebra on those (d + 2)² numbers:
 * squared error of any coefficient vector on any group is a quadratic form in M;
 * full-batch gradient descent needs only XᵀX and Xᵀy, so every epoch is driver algebra.
 
-The reference-style "300 folds × 20 penalties" therefore costs one scan.
+A sweep of 300 folds × 20 penalties therefore costs one scan.
 """
 
 from __future__ import annotations

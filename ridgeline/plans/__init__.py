@@ -1,7 +1,7 @@
 """Named jobs over the domain tables.
 
 Each public function takes ``(spark, root)``, where ``root`` is the folder holding the
-``<table>.parquet`` files, and returns a DataFrame. Functions whose name ends in
-``_SQL`` are reference queries (DuckDB dialect, over views named after the tables) that
+``<table>.parquet`` files, and returns a DataFrame. Constants whose name ends in
+``_SQL`` are SQL statements (DuckDB dialect, over views named after the tables) that
 state the same result declaratively; the tests compare the two.
 """
