@@ -93,3 +93,20 @@ def test_tree_predicts_its_training_leaves(spark):
     pred = df.select("id", trees.predict_expr(arr, ["a", "b"]).alias("p")).toPandas()
     assert (pred.sort_values("id").p.values == pdf.y.values).mean() > 0.97
     assert leaves.count() == 200
+
+
+def test_price_model_round_trip(spark, data_dir):
+    """A saved price model gives the same prices after loading."""
+    import os
+    import tempfile
+    from ridgeline.plans import house
+    root = os.path.join(data_dir, "sf0.001")
+    model = house.fitted_price_model(spark, root)
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    house.save_model(spark, model, path)
+    back = house.load_model(spark, path)
+    a = house.price_requests(spark, root, model).toPandas().sort_values("id")
+    b = house.price_requests(spark, root, back).toPandas().sort_values("id")
+    assert a.predicted_price.equals(b.predicted_price)
+    valid = a.predicted_price.dropna()
+    assert len(valid) > 0 and (valid > 0).all()
