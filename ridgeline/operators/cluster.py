@@ -455,12 +455,12 @@ def silhouette_sums(anchors: DataFrame, points: DataFrame, key: str = "id",
         lab = pp["_c"].to_numpy()
         labs, inv = np.unique(lab, return_inverse=True)
         cnt = np.bincount(inv, minlength=len(labs))
+        member = np.zeros((len(P), len(labs)))
+        member[np.arange(len(P)), inv] = 1.0
         ids, cs, ss, ns = [], [], [], []
         for s0 in range(0, len(A), 512):
             D = np.sqrt(((A[s0:s0 + 512, None, :] - P[None, :, :]) ** 2).sum(-1))
-            S = np.zeros((len(D), len(labs)))
-            for j in range(len(labs)):
-                S[:, j] = D[:, inv == j].sum(axis=1)
+            S = D @ member
             ids.append(np.repeat(ap["_id"].to_numpy()[s0:s0 + 512], len(labs)))
             cs.append(np.tile(labs, len(D)))
             ss.append(S.ravel())
