@@ -28,6 +28,7 @@ from ridgeline.functions.random import uniform
 from ridgeline.operators.neighbours import neighbourhood_blocks, within
 from ridgeline.operators.ordering import rank_by_value
 from ridgeline.operators.trainer import partition_results, partition_sum
+from ridgeline.session import ship_package
 
 _MASK = (1 << 64) - 1
 
@@ -311,6 +312,7 @@ def radius_counts(pts: DataFrame, eps: float, key: str = "id", x: str = "x", y:
     if eps <= 0:
         same = pts.groupBy(x, y).agg(F.count(F.lit(1)).alias("n_within"))
         return pts.join(same, [x, y]).select(key, "n_within")
+    ship_package(pts.sparkSession)
     cols = [key, x, y]
     q, r = neighbourhood_blocks(pts.select(*cols), pts.select(*cols), x, y, eps, block_rows)
 
@@ -470,6 +472,7 @@ def silhouette_sums(anchors: DataFrame, points: DataFrame, key: str = "id",
                              "dist_sum": np.concatenate(ss),
                              "n": np.concatenate(ns).astype("int64")})
 
+    ship_package(anchors.sparkSession)
     part = a.groupBy("_ab", "_pb").cogroup(p.groupBy("_ab", "_pb")).applyInPandas(block, schema)
     return part.groupBy("id", "cluster").agg(F.sum("dist_sum").alias("dist_sum"),
                                              F.sum("n").alias("n"))

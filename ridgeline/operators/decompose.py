@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.trainer import partition_sum
+from ridgeline.session import ship_package
 
 
 def matrix(pdf: pd.DataFrame, col: str) -> np.ndarray:
@@ -95,6 +96,7 @@ def map_vectors(df: DataFrame, col: str, keep: list[str], fn, schema: str) -> Da
                 frame[name] = list(values) if getattr(values, "ndim", 1) == 2 else values
             yield frame
 
+    ship_package(df.sparkSession)
     return df.select(*keep, col).mapInPandas(run, schema)
 
 

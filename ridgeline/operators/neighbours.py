@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.random import uniform
+from ridgeline.session import ship_package
 
 BLOCK_ROWS = 4096
 # Extra candidates per query re-ranked by exact distance after the fast preselection.
@@ -96,6 +97,7 @@ def knn(queries: DataFrame, refs: DataFrame, key: str, features: list[str], k: i
         return pd.DataFrame({"query_id": np.concatenate(out_q), "ref_id": np.concatenate(out_r),
                              "dist": np.concatenate(out_d)})
 
+    ship_package(queries.sparkSession)
     cand = (q.groupBy(*gcols, "_qb", "_rb")
             .cogroup(r.groupBy(*gcols, "_qb", "_rb"))
             .applyInPandas(local_topk, schema))

@@ -20,6 +20,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ridgeline.session import ship_package
+
 # Largest number of doubles (partitions × vector size) merged on the driver in one go;
 # beyond it partial vectors are merged by executors in a tree first.
 DRIVER_MERGE_LIMIT = 4_000_000
@@ -52,6 +54,7 @@ def partition_sum(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
     (large parameters) ``fn`` is called as ``fn(batch, payload)`` and the payload travels
     once per executor as a broadcast variable.
     """
+    ship_package(df.sparkSession)
     shipped = _Shipped(df, payload)
     bc = shipped.bc
 
@@ -80,6 +83,7 @@ def partition_results(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
                       depth: int = 2, payload=None) -> np.ndarray:
     """Like :func:`partition_sum` but merged with an associative ``combine``; ``fn``
     sees the whole partition at once (used for local training that is then averaged)."""
+    ship_package(df.sparkSession)
     shipped = _Shipped(df, payload)
     bc = shipped.bc
 

@@ -20,7 +20,7 @@ from ridgeline.operators.classifiers import softmax_gd
 from ridgeline.operators.ordering import rank_by_value
 from ridgeline.operators.sampling import seeded_rank
 from ridgeline.plans.common import SEED, design_rows, listings, period
-from ridgeline.session import run_dir
+from ridgeline.session import run_dir, ship_package
 from ridgeline.sources.tables import write_table
 
 FEATURES = ["area_m2", "is_house", "has_pool", "age", "rooms"]
@@ -238,6 +238,7 @@ def district_price_model(spark: SparkSession, root: str) -> DataFrame:
     than any other), then one small solve per district on the executors.
     """
     m = lin.moments(design_rows(spark, root), COLS, by=["district", "period"])
+    ship_package(spark)
     return m.groupBy("district").applyInPandas(_district_fit, _DISTRICT_SCHEMA)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +69,38 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if path.startswith("file:"):
         os.makedirs(path[len("file:"):], exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per application.
+
+    Functions run by Arrow-batched tasks refer to helpers of the package; workers that
+    do not have it installed receive a zip of it through ``addPyFile``. The zip is
+    written below the shared folder, so every executor can fetch it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    local = tempfile.mkdtemp(prefix="ridgeline-pkg-")
+    zpath = os.path.join(local, "ridgeline.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{shared_dir(spark).rstrip('/')}/ridgeline-package-{uuid.uuid4().hex[:12]}.zip"
+    if target.startswith("file:"):
+        shutil.copyfile(zpath, target[len("file:"):])
+    else:
+        jvm = sc._jvm
+        conf = sc._jsc.hadoopConfiguration()
+        dest = jvm.org.apache.hadoop.fs.Path(target)
+        dest.getFileSystem(conf).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(zpath), dest)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
