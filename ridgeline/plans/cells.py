@@ -344,3 +344,21 @@ CELL_SAMPLE_INGEST_SQL = (
     + _snap_sql("cell_type", [("epithelial", "Epithelial"), ("mesenchymal", "Mesenchymal")])
     + ", " + _snap_sql("genetic_mutation", [("present", "Present"), ("absent", "Absent")])
     + ", (" + " + ".join(_nulled_sql(c) for c in MEASURES) + ")::INT AS n_nulled FROM d")
+
+
+def _range_row(c: str, numeric: bool) -> str:
+    v = _no_nan(c) if numeric else c
+    distinct = f"(SELECT DISTINCT {v} AS v FROM cell_samples WHERE {v} IS NOT NULL)"
+    values = f"(SELECT list(CAST(v AS VARCHAR) ORDER BY v) FROM {distinct})"
+    if not numeric:
+        return (f"SELECT '{c}' AS column_name, 'categorical' AS kind, {values} AS values, "
+                f"NULL::DOUBLE AS min, NULL::DOUBLE AS max")
+    cat = f"(SELECT count(*) FROM {distinct}) <= 10"
+    return (f"SELECT '{c}', CASE WHEN {cat} THEN 'categorical' ELSE 'numeric' END, "
+            f"CASE WHEN {cat} THEN {values} END, "
+            f"CASE WHEN {cat} THEN NULL ELSE (SELECT min({v}) FROM cell_samples) END, "
+            f"CASE WHEN {cat} THEN NULL ELSE (SELECT max({v}) FROM cell_samples) END")
+
+
+FEATURE_RANGES_SQL = " UNION ALL ".join(
+    _range_row(c, c in MEASURES or c == "diagnosis") for c in CELL_COLUMNS if c != "id")

@@ -19,7 +19,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, (list, tuple)) or getattr(v, "ndim", 0) >= 1:
         return tuple(_norm(x) for x in list(v))
