@@ -10,8 +10,8 @@ Neighbourhoods use a grid of cells of side ε: each cell's points meet those of
 cells around it in one block, where NumPy tests the exact distances and only per-point
 results leave the task. DBSCAN clusters are connected components of the core graph: cores that
 share a cell of side ε/√2 are necessarily within ε of each other, so components are
-found over those cells and their distinct links, by min-label propagation with the
-lineage cut every round. Silhouettes are blocked all-pairs distance sums,
+found over those cells and their distinct links, by star contractions with
+the lineage cut every round. Silhouettes are blocked all-pairs distance sums,
 aggregated per (point, cluster) inside each block so that pairs are never materialised.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions.random import uniform
+from ridgeline.operators.components import connected_components
 from ridgeline.operators.neighbours import neighbourhood_blocks, within
 from ridgeline.operators.ordering import rank_by_value
 from ridgeline.operators.trainer import partition_results, partition_sum
@@ -325,35 +326,6 @@ def radius_counts(pts: DataFrame, eps: float, key: str = "id", x: str = "x", y:
     return q.cogroup(r).applyInPandas(count, f"{key} long, n_within long")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, init: str | None = None,
-                         max_rounds: int = 1000) -> DataFrame:
-    """(node, comp): the smallest node id of each connected component.
-
-    ``edges`` holds undirected (src, dst) pairs; ``init`` optionally names a column of
-    ``nodes`` with a starting label that is already shared within components. Every round
-    propagates the smallest label across edges and cuts the lineage with a checkpoint.
-    """
-    lab = nodes.select(F.col("node"), F.col(init if init else "node").alias("comp")).checkpoint()
-    e = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                            F.col("src").alias("dst")))
-    e = e.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    # Labels shared through the starting groups: the minimum node id per group.
-    grp = lab.groupBy("comp").agg(F.min("node").alias("m"))
-    lab = lab.join(grp, "comp").select("node", F.col("m").alias("comp")).checkpoint()
-    for _ in range(max_rounds):
-        nb = (e.join(lab.withColumnRenamed("node", "src"), "src")
-              .groupBy(F.col("dst").alias("node")).agg(F.min("comp").alias("nb")))
-        new = (lab.join(nb, "node", "left")
-               .select("node", F.least("comp", F.coalesce("nb", "comp")).alias("comp"))
-               .checkpoint())
-        changed = new.join(lab.withColumnRenamed("comp", "prev"), "node") \
-            .filter(F.col("comp") != F.col("prev")).limit(1).count()
-        lab = new
-        if changed == 0:
-            break
-    return lab
-
-
 def dbscan(pts: DataFrame, eps: float, min_samples: int, key: str = "id", x: str = "x",
            y: str = "y", block_rows: int = 4096) -> DataFrame:
     """(id, cluster, is_core): clusters numbered by their smallest core id; a border
