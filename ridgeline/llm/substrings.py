@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cmp_to_key, lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,9 @@ def common_extension(prefix: list[int], power: list[int], i: int, j: int, most:
     if i > j:
         i, j = j, i
     shift, pi, pj = power[j - i], prefix[i], prefix[j]
-    low, high = 0, most
+    if not ((prefix[i + most] - pi) * shift - prefix[j + most] + pj) & _FULL:
+        return most
+    low, high = 0, most - 1
     while low < high:
         mid = (low + high + 1) // 2
         if ((prefix[i + mid] - pi) * shift - prefix[j + mid] + pj) & _FULL:
@@ -111,11 +114,14 @@ def common_extension(prefix: list[int], power: list[int], i: int, j: int, most:
     return low
 
 
-def repeated_spans(texts: list[bytes], starts: list[int], order: np.ndarray) -> list[tuple[int, int, int]]:
+def repeated_spans(texts: list[bytes], starts: list[int], order: np.ndarray,
+                   family: list[int]) -> list[tuple[int, int, int]]:
     """(run, from, to): bytes of runs of text covered by strings that an earlier run holds too.
 
     ``starts`` counts the strings that begin in each run and ``order`` ranks the runs by
-    their place in the corpus; two places of one text rank by their start.
+    their place in the corpus; two places of one text rank by their start. ``family`` is the
+    hash that brought runs together: those of different families have no string in common
+    and are sorted apart.
 
     Strings with a unique hash are left out. The others form chains: while all strings that
     are equal here go on being equal one byte further, only the first of them is sorted. The
@@ -155,12 +161,14 @@ def repeated_spans(texts: list[bytes], starts: list[int], order: np.ndarray) ->
         n = common_extension(hashes, power, i, j, LENGTH)
         return 0 if n == LENGTH else joined[i + n] - joined[j + n]
 
-    rank = {int(h): (int(order[owner[h]]), place[h]) for h in heads}
-    suffixes = sorted(sorted(rank, key=rank.__getitem__), key=cmp_to_key(compare))
+    rank = {h: (family[owner[h]], int(order[owner[h]]), place[h]) for h in heads.tolist()}
+    suffixes = []
+    for _, own in groupby(sorted(rank, key=rank.__getitem__), lambda h: rank[h][0]):
+        suffixes += sorted(own, key=cmp_to_key(compare))
     out, first = [], suffixes[0]
     for s in suffixes[1:]:
         i, j = place[first], place[s]
-        if compare(first, s):
+        if rank[first][0] != rank[s][0] or compare(first, s):
             first = s
             continue
         n = common_extension(hashes, power, i, j, min(ends[owner[first]] - i, ends[owner[s]] - j))
@@ -203,7 +211,7 @@ def _sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = np.array([(r[1], r[2], r[3]) for r in rows], np.int64).reshape(-1, 3)
         order = np.empty(len(rows), np.int64)
         order[np.lexsort(places.T[::-1])] = np.arange(len(rows))
-        found = repeated_spans(texts, [r[4] for r in rows], order) if rows else []
+        found = repeated_spans(texts, [r[4] for r in rows], order, [r[0] for r in rows]) if rows else []
         cols = [[rows[r][1] for r, _, _ in found], [rows[r][2] for r, _, _ in found],
                 [rows[r][3] + a for r, a, _ in found], [rows[r][3] + b for r, _, b in found]]
         return pa.RecordBatch.from_arrays(
