@@ -96,10 +96,13 @@ def rule_label(before: str, value: str) -> int | None:
 
 
 def candidates(text: str) -> Iterable[tuple[int, int]]:
-    """Spans of the strings in a text that could be credentials: they hold a digit."""
+    """Spans of the strings in a text that could be credentials.
+
+    They hold a digit, as nearly all random strings of their length do, or have a known format.
+    """
     for m in CANDIDATE.finditer(text):
         value = m[0].rstrip(".")
-        if len(value) >= 12 and any(map(str.isdigit, value)):
+        if len(value) >= 12 and (any(map(str.isdigit, value)) or KNOWN_FORMAT.fullmatch(value)):
             yield m.start(), m.start() + len(value)
 
 

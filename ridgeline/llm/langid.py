@@ -117,7 +117,7 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, np.n
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-        train_rows: int = 5000, shards: int = 4, epochs: int = 3, alpha: float = 0.5,
+        train_rows: int = 5000, shards: int = 4, epochs: int = 3, alpha: float = 1.0,
         beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3) -> LanguageModel:
     """A language model learned from rows with a text and a label.
 
