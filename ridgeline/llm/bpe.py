@@ -18,7 +18,7 @@ from ridgeline.llm.memo import Remembered
 #: other characters with at most one space before them, then white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces remembered per worker.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -139,24 +139,25 @@ def _spec(df: DataFrame, path: str):
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text",
-                     keep: list[str] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, decode: bool = False) -> DataFrame:
     """``docs`` with ``token_bytes`` (ids as little-endian 32-bit integers) and ``n_tokens``.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file. Its special tokens are
-    found in texts as the tokenizer itself does. A null text counts as empty: no tokens.
+    found in texts as the tokenizer itself does. A null text counts as empty: no tokens. With
+    ``decode`` the ids are turned back into text at once, as ``decoded``.
     """
     spec = _spec(docs, tokenizer)
 
     def prepare():
-        encode = vocabulary(spec.value).encode
+        own = vocabulary(spec.value)
 
         def run(texts: list) -> list:
-            ids = [encode(t or "") for t in texts]
-            return [ids, [len(x) // 4 for x in ids]]
+            ids = [own.encode(t or "") for t in texts]
+            return [ids, [len(x) // 4 for x in ids], *([map(own.decode, ids)] if decode else [])]
         return run
 
-    return append_columns(docs, text, [("token_bytes", "binary"), ("n_tokens", "long")], prepare,
-                          keep)
+    fields = [("token_bytes", "binary"), ("n_tokens", "long"), ("decoded", "string")]
+    return append_columns(docs, text, fields[:2 + decode], prepare, keep)
 
 
 def decode_documents(docs: DataFrame, tokenizer: str, tokens: str = "token_bytes",

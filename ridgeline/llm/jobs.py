@@ -63,10 +63,9 @@ def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of every document's BPE ids and of the text they decode to."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    ids = bpe.encode_documents(table(spark, root, "documents"), path, keep=["doc_id"])
-    back = bpe.decode_documents(ids, path)
-    return back.select("doc_id", "n_tokens", F.sha2("token_bytes", 256).alias("ids_sha256"),
+    ids = bpe.encode_documents(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                               keep=["doc_id"], decode=True)
+    return ids.select("doc_id", "n_tokens", F.sha2("token_bytes", 256).alias("ids_sha256"),
                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

@@ -154,7 +154,7 @@ def plain_quality(text):
 def test_line_quality_counts_and_boilerplate(spark):
     r = random.Random(7)
     body = [" ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(90)) for _ in range(40)]
-    footer = "all rights reserved " + "by the publisher " * 10
+    footer = " ".join("".join(r.choices("ijklmnop", k=7)) for _ in range(120))
     texts = [b + "\n" + (footer if i < 30 else f"ending {i}") for i, b in enumerate(body)]
     texts += [t + "#|\n" + t for t in made_up_texts(30) if t] + ODD
     found = lines.quality_rules(table(spark, texts), least=20, share=0.02).collect()
