@@ -68,9 +68,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to it."""
-    path = tokenizer_file("byte_bpe_50k.json")
-    ids = bpe.encode_documents(docs.select("doc_id", "source", "text"), path)
-    return bpe.decode_documents(ids, path).select(
+    ids = bpe.encode_documents(docs.select("doc_id", "source", "text"),
+                               tokenizer_file("byte_bpe_50k.json"), decode=True)
+    return ids.select(
         "doc_id", "source", "n_tokens", "token_bytes",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
