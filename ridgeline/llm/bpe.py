@@ -18,7 +18,7 @@ from ridgeline.llm.memo import Remembered
 #: other characters with at most one space before them, then white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Pieces remembered per worker.
-REMEMBERED = 100_000
+REMEMBERED = 160_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -47,7 +47,7 @@ class Vocabulary:
         ids, chars = model["vocab"], byte_characters()
         self.byte_ids = [ids[chars[b]] for b in range(256)]
         pairs = [p.split(" ") if isinstance(p, str) else p for p in model["merges"]]
-        self.merges = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.merges = {(ids[a], ids[b]): rank << 32 for rank, (a, b) in enumerate(pairs)}
         self.made = [ids[a + b] for a, b in pairs]
         back = {c: b for b, c in chars.items()}
         self.bytes_of = {i: bytes(back[c] for c in token) for token, i in ids.items()}
@@ -63,13 +63,13 @@ class Vocabulary:
         """Token ids of one word: the merge of lowest rank first, the leftmost of equals.
 
         Symbols form a doubly linked list over their first positions. The queue holds ranks
-        and positions in one number; an entry whose pair has changed since is stale and
-        skipped when it comes up.
+        and positions in one number, the rank in its upper half. An entry whose pair has
+        changed since is stale and skipped when it comes up.
         """
         symbols = [self.byte_ids[b] for b in word]
         n = len(symbols)
         rank_of, made = self.merges.get, self.made
-        queue = [rank << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:]))
+        queue = [rank | i for i, pair in enumerate(zip(symbols, symbols[1:]))
                  if (rank := rank_of(pair)) is not None]
         if not queue:
             return symbols
@@ -78,18 +78,18 @@ class Vocabulary:
         after, before = list(range(1, n + 2)), list(range(-1, n))
         while queue:
             entry = heappop(queue)
-            rank, i = entry >> 32, entry & 0xFFFFFFFF
+            i = entry & 0xFFFFFFFF
             j = after[i]
-            if rank_of((symbols[i], symbols[j])) != rank:
+            if rank_of((symbols[i], symbols[j])) != entry - i:
                 continue
             k = after[j]
-            merged = made[rank]
+            merged = made[entry >> 32]
             symbols[i], symbols[j], after[i], before[k] = merged, -1, k, i
             if (rank := rank_of((merged, symbols[k]))) is not None:
-                heappush(queue, rank << 32 | i)
+                heappush(queue, rank | i)
             h = before[i]
             if h >= 0 and (rank := rank_of((symbols[h], merged))) is not None:
-                heappush(queue, rank << 32 | h)
+                heappush(queue, rank | h)
         return [s for s in symbols if s >= 0]
 
     def _word(self, word: str) -> bytes:
