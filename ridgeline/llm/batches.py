@@ -16,7 +16,7 @@ ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean
 SPARK = {"int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType(),
          "boolean": T.BooleanType(), "string": T.StringType(), "binary": T.BinaryType()}
 #: Bytes of text handled at once; bounds the memory of a Python worker.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -61,6 +61,8 @@ def append_columns(df: DataFrame, text: str, fields: Sequence[tuple[str, str]],
                 made = fn(texts_of(part.column(width)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:width], *[pa.array(v, k) for v, k in zip(made, kinds)]], names)
+                del made
+            pa.default_memory_pool().release_unused()
 
     return work.mapInArrow(run, schema)
 
