@@ -10,10 +10,14 @@ ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñç"
 PLAIN = "aaaaaaeeeeiiiiooooouuuuyync"
 
 
+def trimmed(c: Column | str) -> Column:
+    """A string column without white space of any kind around it, in lower case."""
+    return F.lower(F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\x0b\f\r")))
+
+
 def fold(c: Column | str) -> Column:
     """Trimmed, lower-cased and accent-free form of a string column."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.translate(F.lower(F.trim(col)), ACCENTED, PLAIN)
+    return F.translate(trimmed(c), ACCENTED, PLAIN)
 
 
 def snap_to_vocabulary(c: Column | str, vocabulary: dict[str, str],

@@ -9,6 +9,8 @@ moment aggregates.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +111,7 @@ def logistic_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0
     d = (d.select(*[F.col(c).cast("double").alias(c) for c in features],
                   idx.cast("int").alias("_y"),
                   (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("_w"))
-         .dropna(subset=features + ["_y"]).persist())
+         .dropna(subset=features + ["_y"]).filter(F.col("_y") >= 0).persist())
     K = len(labels) if multinomial else 1
     p = len(features) + 1
     size = 1 + K * p + (K * p) ** 2 + 1
@@ -175,6 +177,8 @@ def logistic_fit(df: DataFrame, features: list[str], label: str, l2: float = 0.0
         beta, f, loss, g, H = cand, fc, lc, gc, Hc
         if done:
             break
+    else:
+        warnings.warn(f"logistic regression has not converged after {max_iter} steps", stacklevel=2)
     d.unpersist()
     B = beta.reshape(K, p)
     return LinearClassifierModel({"features": features, "labels": labels,
@@ -201,7 +205,8 @@ def softmax_gd(df: DataFrame, features: list[str], label: str, scaling: str = "z
 
     With ``validation`` the loss of held-out rows is tracked in the same pass and the
     weights of the best validation loss are kept (early stopping after ``patience``
-    epochs without improvement). Without it, this delegates to MLlib's L-BFGS.
+    epochs without improvement); a label that only occurs there does not count. Without
+    it, this is ``softmax_fit``.
     """
     if validation is None:
         return softmax_fit(df, features, label)
@@ -214,7 +219,7 @@ def softmax_gd(df: DataFrame, features: list[str], label: str, scaling: str = "z
     both = both.select(*[((F.col(c) - F.lit(o)) / F.lit(s) if s else F.lit(0.0)).alias(c)
                          for c, (o, s) in scale.items()],
                        (F.array_position(F.array(*[F.lit(v) for v in labels]), F.col(label)) - 1)
-                       .cast("int").alias("_y"), "_v").persist()
+                       .cast("int").alias("_y"), "_v").filter(F.col("_y") >= 0).persist()
     K, d = len(labels), len(features)
     W, b = np.zeros((K, d)), np.zeros(K)
     counts = both.groupBy("_v").count().collect()

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.functions.text import snap_to_vocabulary
+from ridgeline.functions.text import snap_to_vocabulary, trimmed
 from ridgeline.sources.tables import MEASUREMENTS
 
 # Floor-area unit spellings after trimming and lower-casing, and their factor to m².
@@ -31,7 +31,7 @@ LISTING_COLUMNS = ["id", "listed_at", "district", "area_m2", "is_house", "has_po
 
 
 def unit_key(c: str = "area_units") -> Column:
-    return F.lower(F.trim(F.col(c)))
+    return trimmed(c)
 
 
 def area_in_m2(area: str = "area", units: str = "area_units") -> Column:

@@ -188,6 +188,19 @@ def kmeans_runs(df: DataFrame, cols: list[str], ks: list[int], restarts: int = 1
     return runs
 
 
+def settle(df: DataFrame, cols: list[str], run: KMeansRun, moved: float = 1e-4,
+           max_iter: int = 1000) -> KMeansRun:
+    """Continue a run until no centre is further than ``moved`` from its members' mean."""
+    for _ in range(max_iter):
+        s = lloyd_sums(df, cols, [run.centres])[0]
+        run.inertia = float(s[:, -1].sum())
+        means = np.where(s[:, :1] > 0, s[:, 1:-1] / np.maximum(s[:, :1], 1.0), run.centres)
+        if np.abs(means - run.centres).max() <= moved:
+            return run
+        run.centres = means
+    raise RuntimeError(f"k-means has not settled after {max_iter} steps")
+
+
 def best_runs(runs: list[KMeansRun]) -> dict[int, KMeansRun]:
     """Lowest inertia per k (the first restart on ties)."""
     out: dict[int, KMeansRun] = {}
@@ -213,9 +226,9 @@ def elbow(ks: list[int], inertias: list[float], alpha: float = 0.02) -> int:
             return k
     best, best_v = ks[1], -math.inf
     for i in range(2, len(ks)):
-        ch = drops[ks[i - 1]] - drops[ks[i]]
+        ch = abs(drops[ks[i - 1]] - drops[ks[i]])
         if ch > best_v:
-            best, best_v = ks[i], ch
+            best, best_v = ks[i - 1], ch
     return best
 
 

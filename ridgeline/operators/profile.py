@@ -243,13 +243,24 @@ def categorical_correlation(df: DataFrame, columns: list[str], target: str) -> D
     return best.withColumn("is_best", F.row_number().over(order) == 1)
 
 
+def equal_width_bin(value: Column, lo: Column, width: Column, bins: int) -> Column:
+    """The bin b from 1 on with lo + (b − 1)·width <= value < lo + b·width; the last one is closed.
+
+    The division may round across an edge, so its result moves by one where the edges
+    themselves say so.
+    """
+    b = F.floor((value - lo) / width).cast("int") + 1
+    b = F.when(value < lo + (b - 1) * width, b - 1).when(value >= lo + b * width, b + 1).otherwise(b)
+    return F.greatest(F.least(b, F.lit(bins)), F.lit(1))
+
+
 def histogram(df: DataFrame, value: str, group: str, bins: int = 20) -> DataFrame:
     """Equal-width bin counts per group over the group's own range; max in the last bin."""
     d = df.filter(F.col(value).isNotNull())
     rng = d.groupBy(group).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col(value) - F.col("_lo")) / w).cast("int") + 1, F.lit(bins)))
+        equal_width_bin(F.col(value), F.col("_lo"), w, bins))
     # one row per group: small next to the data, joined back without a second shuffle
     binned = d.join(rng, group).withColumn("bin", b).withColumn("_w", w)
     return (binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("count"),
@@ -297,7 +308,7 @@ def pair_density(df: DataFrame, xcol: str, ycol: str, by: str, bins: int = 30) -
         if lo is None or hi == lo:
             return F.lit(1)
         w = (hi - lo) / bins
-        return F.least(F.floor((F.col(c) - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(bins))
+        return equal_width_bin(F.col(c), F.lit(lo), F.lit(w), bins)
     return (df.select(F.col(by), _bin(xcol, r["xl"], r["xh"]).alias("xbin"),
                       _bin(ycol, r["yl"], r["yh"]).alias("ybin"))
             .groupBy(by, "xbin", "ybin").agg(F.count(F.lit(1)).cast("long").alias("count")))

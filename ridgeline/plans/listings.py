@@ -275,8 +275,7 @@ def group_median_flag(spark: SparkSession, root: str) -> DataFrame:
     """1 when age is strictly below the train median age of the listing's district."""
     d = listings(spark, root)
     med = exact_quantiles(d.filter(period() == "train"), "age", [0.5], by=["district"])
-    # one row per district: bounded by the district count, so it is broadcast
-    j = d.join(F.broadcast(med.withColumnRenamed("q0", "_med")), "district", "left")
+    j = d.join(med.withColumnRenamed("q0", "_med"), "district", "left")
     return j.select("id", "district",
                     F.coalesce((F.col("age") < F.col("_med")).cast("int"), F.lit(0))
                     .alias("is_new_relative"))

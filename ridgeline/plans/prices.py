@@ -187,7 +187,8 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
         for g in keys:
             if g != f:
                 rest = folds[g] if rest is None else rest + folds[g]
-        fit = DesignFit(rest)
+        # Fewer rows than folds leave a single fold, which is then also trained on.
+        fit = DesignFit(rest if rest is not None else folds[f])
         for j, lam in enumerate(grid):
             scores[j] += fit.mse(folds[f], fit.solve(lam)) or 0.0
     scores /= max(1, len(keys))
@@ -317,7 +318,11 @@ def imputed_listings(spark: SparkSession, root: str, d: DataFrame | None = None,
 def column_diff(spark: SparkSession, root: str) -> DataFrame:
     """(id, column) pairs whose value changed from cleaned to imputed listings."""
     before = listings(spark, root)
-    after = imputed_listings(spark, root, before)
+    age_model, _ = fit_age_model(before)
+    rooms_model, _ = rooms_classifier(before)
+    after = age_fill(before, age_model).select(
+        "id", F.col("age_filled").alias("age"),
+        F.coalesce("rooms", rooms_model.predict_label()).alias("rooms"))
     j = before.select("id", "age", "rooms").join(
         after.select("id", F.col("age").alias("a_age"), F.col("rooms").alias("a_rooms")), "id")
     long = j.select("id", F.explode(F.array(
