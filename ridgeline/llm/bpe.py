@@ -17,7 +17,7 @@ from ridgeline.llm.memo import Remembered
 #: How byte-level tokenizers cut text before merging: contractions, then words, numbers and
 #: other characters with at most one space before them, then white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pieces remembered per worker.
+#: Words remembered per worker, and a third as many stretches between spaces.
 REMEMBERED = 100_000
 
 
@@ -47,7 +47,13 @@ class Vocabulary:
         ids, chars = model["vocab"], byte_characters()
         self.byte_ids = [ids[chars[b]] for b in range(256)]
         pairs = [p.split(" ") if isinstance(p, str) else p for p in model["merges"]]
-        self.merges = {(ids[a], ids[b]): rank << 32 for rank, (a, b) in enumerate(pairs)}
+        # By left symbol, then by right symbol: the merge's rank in the upper half of a number.
+        nothing: dict[int, int] = {}
+        self.merges = [nothing] * (max(ids.values()) + 2)
+        for rank, (a, b) in enumerate(pairs):
+            if self.merges[ids[a]] is nothing:
+                self.merges[ids[a]] = {}
+            self.merges[ids[a]][ids[b]] = rank << 32
         self.made = [ids[a + b] for a, b in pairs]
         back = {c: b for b, c in chars.items()}
         self.bytes_of = {i: bytes(back[c] for c in token) for token, i in ids.items()}
@@ -56,8 +62,8 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("|".join(map(regex.escape, longest_first))) if added else None
         self.split = regex.compile(SPLIT)
-        self.words = Remembered(self._word, REMEMBERED // 2)
-        self.pieces = Remembered(self._piece, REMEMBERED)
+        self.words = Remembered(self._word, REMEMBERED)
+        self.pieces = Remembered(self._piece, REMEMBERED // 3)
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the merge of lowest rank first, the leftmost of equals.
@@ -68,9 +74,9 @@ class Vocabulary:
         """
         symbols = [self.byte_ids[b] for b in word]
         n = len(symbols)
-        rank_of, made = self.merges.get, self.made
-        queue = [rank | i for i, pair in enumerate(zip(symbols, symbols[1:]))
-                 if (rank := rank_of(pair)) is not None]
+        ranks, made = self.merges, self.made
+        queue = [ranks[a][b] | i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))
+                 if b in ranks[a]]
         if not queue:
             return symbols
         heapify(queue)
@@ -80,15 +86,15 @@ class Vocabulary:
             entry = heappop(queue)
             i = entry & 0xFFFFFFFF
             j = after[i]
-            if rank_of((symbols[i], symbols[j])) != entry - i:
+            if ranks[symbols[i]].get(symbols[j]) != entry - i:
                 continue
             k = after[j]
             merged = made[entry >> 32]
             symbols[i], symbols[j], after[i], before[k] = merged, -1, k, i
-            if (rank := rank_of((merged, symbols[k]))) is not None:
+            if (rank := ranks[merged].get(symbols[k])) is not None:
                 heappush(queue, rank | i)
             h = before[i]
-            if h >= 0 and (rank := rank_of((symbols[h], merged))) is not None:
+            if h >= 0 and (rank := ranks[symbols[h]].get(merged)) is not None:
                 heappush(queue, rank | h)
         return [s for s in symbols if s >= 0]
 
