@@ -17,8 +17,8 @@ from ridgeline.llm.memo import Remembered
 #: How byte-level tokenizers cut text before merging: contractions, then words, numbers and
 #: other characters with at most one space before them, then white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words remembered per worker, and a third as many stretches between spaces.
-REMEMBERED = 100_000
+#: Words and stretches between spaces that a worker remembers.
+REMEMBERED = 130_000
 
 
 def byte_characters() -> dict[int, str]:
@@ -62,48 +62,53 @@ class Vocabulary:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("|".join(map(regex.escape, longest_first))) if added else None
         self.split = regex.compile(SPLIT)
-        self.words = Remembered(self._word, REMEMBERED)
-        self.pieces = Remembered(self._piece, REMEMBERED // 3)
+        self.pieces = Remembered(self._piece, REMEMBERED)
 
     def merge(self, word: bytes) -> list[int]:
         """Token ids of one word: the merge of lowest rank first, the leftmost of equals.
 
         Symbols form a doubly linked list over their first positions. The queue holds ranks
-        and positions in one number, the rank in its upper half. An entry whose pair has
-        changed since is stale and skipped when it comes up.
+        and positions in one number, the rank in its upper half. ``latest`` has the entry of
+        the pair that starts at each position now (-1: none); any other is stale and skipped
+        when it comes up.
         """
-        symbols = [self.byte_ids[b] for b in word]
+        symbols = list(map(self.byte_ids.__getitem__, word))
         n = len(symbols)
         ranks, made = self.merges, self.made
-        queue = [ranks[a][b] | i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))
-                 if b in ranks[a]]
+        latest = [ranks[a].get(b, -1) | i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
+        queue = [entry for entry in latest if entry >= 0]
         if not queue:
             return symbols
         heapify(queue)
         symbols.append(-1)
+        latest.append(-1)
         after, before = list(range(1, n + 2)), list(range(-1, n))
         while queue:
             entry = heappop(queue)
             i = entry & 0xFFFFFFFF
-            j = after[i]
-            if ranks[symbols[i]].get(symbols[j]) != entry - i:
+            if latest[i] != entry:
                 continue
+            j = after[i]
             k = after[j]
             merged = made[entry >> 32]
-            symbols[i], symbols[j], after[i], before[k] = merged, -1, k, i
-            if (rank := ranks[merged].get(symbols[k])) is not None:
-                heappush(queue, rank | i)
+            symbols[i], symbols[j], latest[j], after[i], before[k] = merged, -1, -1, k, i
+            latest[i] = entry = ranks[merged].get(symbols[k], -1) | i
+            if entry >= 0:
+                heappush(queue, entry)
             h = before[i]
-            if h >= 0 and (rank := ranks[symbols[h]].get(merged)) is not None:
-                heappush(queue, rank | h)
+            if h >= 0:
+                latest[h] = entry = ranks[symbols[h]].get(merged, -1) | h
+                if entry >= 0:
+                    heappush(queue, entry)
         return [s for s in symbols if s >= 0]
 
-    def _word(self, word: str) -> bytes:
-        ids = self.merge(word.encode("utf-8", "replace"))
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.split.findall(piece)))
+        """Ids of a stretch of text; a word on its own is cut no further by the pattern."""
+        words = [piece] if piece[1:].isalpha() and piece[0] == " " else self.split.findall(piece)
+        if len(words) > 1:
+            return b"".join(map(self.pieces.__getitem__, words))
+        ids = self.merge(piece.encode("utf-8", "replace"))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _plain(self, text: str) -> bytes:
         """Ids of text without special tokens.
