@@ -56,13 +56,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources have their target shares of words.
 
     A document that the mix takes in part stays if that is at least half of it. Rows come out
-    by shard, shuffled within each.
+    by shard, shuffled within each; a shard is cut into as many partitions as its size needs.
     """
     rows = keyed(docs)
     drawn = mixing.draw_mixture(rows, word_count(F.col("text")), source_weights(), key="k")
     copies = drawn.dropDuplicates(["k"]).select("k", "size", F.explode("draws").alias("d")) \
         .filter(2 * F.col("d.taken") >= F.col("size")).select("k", "d.shard", "d.place")
-    return rows.select("k", "row").join(copies, "k").repartition("shard") \
+    return rows.select("k", "row").join(copies, "k").repartitionByRange("shard", "place") \
         .sortWithinPartitions("shard", "place").select("row.*")
 
 
