@@ -201,6 +201,41 @@ def settle(df: DataFrame, cols: list[str], run: KMeansRun, moved: float = 1e-4,
     raise RuntimeError(f"k-means has not settled after {max_iter} steps")
 
 
+def lloyd_from(df: DataFrame, cols: list[str], starts: list[np.ndarray], key: str = "id",
+               tol: float = 1e-4, max_rounds: int = 300) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(centres, sizes, inertias) per start after Lloyd rounds from the given centres.
+
+    A round moves every centre to the mean of the points nearest to it (lower number on
+    ties); inertias are taken to the moved centres. A start is done after the first round
+    whose total inertia differs from the one before by at most ``tol`` of it. A cluster
+    without points restarts at an input point, drawn by a hash of ``key`` and the round.
+    All starts share one pass per round.
+    """
+    centres = [np.array(c, dtype=float) for c in starts]
+    out: list = [None] * len(starts)
+    last = [math.inf] * len(starts)
+    live = list(range(len(starts)))
+    for turn in range(max_rounds):
+        for i, s in zip(live, lloyd_sums(df, cols, [centres[i] for i in live])):
+            n = s[:, 0]
+            means = np.where(n[:, None] > 0, s[:, 1:-1] / np.maximum(n, 1.0)[:, None], centres[i])
+            inertias = np.maximum(s[:, -1] - n * ((means - centres[i]) ** 2).sum(axis=1), 0.0)
+            out[i], total = (means, n, inertias), inertias.sum()
+            centres[i] = means.copy()
+            empty = np.flatnonzero(n == 0)
+            if len(empty):
+                drawn = df.orderBy(F.xxhash64(F.lit(turn), key), key).limit(len(empty)).select(*cols)
+                for e, row in zip(empty, drawn.collect()):
+                    centres[i][e] = row
+            if not len(empty) and abs(last[i] - total) <= tol * last[i] < math.inf:
+                centres[i] = None
+            last[i] = total
+        live = [i for i in live if centres[i] is not None]
+        if not live:
+            break
+    return out
+
+
 def best_runs(runs: list[KMeansRun]) -> dict[int, KMeansRun]:
     """Lowest inertia per k (the first restart on ties)."""
     out: dict[int, KMeansRun] = {}

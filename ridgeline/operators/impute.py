@@ -36,7 +36,8 @@ def knn_fill_values(prefilled: DataFrame, missing_flags: DataFrame, columns: lis
     column over the row's k nearest reference rows.
 
     Distance is Euclidean over ``columns`` z-scored by the reference's mean and sample
-    deviation; a row is never its own neighbour; ties go to the smaller id.
+    deviation; a row is never its own neighbour; ties go to the smaller id. A column without
+    any reference value has no part in the distance and gets no fills.
     ``missing_flags`` holds ``key`` and a boolean ``<column>__missing`` per column.
     """
     ref = reference if reference is not None else prefilled
@@ -48,14 +49,15 @@ def knn_fill_values(prefilled: DataFrame, missing_flags: DataFrame, columns: lis
     for f in flags:
         any_missing = any_missing | F.col(f)
     queries = zq.join(missing_flags.filter(any_missing).select(key), key, "left_semi")
-    nn = knn(queries, zr, key, columns, k)
+    known = [c for c in columns if sc.fitted["columns"][c]["mean"] is not None]
+    nn = knn(queries, zr, key, known, k)
     vals = nn.join(ref.select(F.col(key).alias("ref_id"), *columns), "ref_id")
     means = vals.groupBy(F.col("query_id").alias(key)).agg(*[F.avg(c).alias(c) for c in columns])
     j = means.join(missing_flags, key)
     long = j.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"),
                  F.col(f"{c}__missing").alias("_m")) for c in columns])).alias("_s"))
-    return long.select(key, "_s.*").filter("_m").drop("_m")
+    return long.select(key, "_s.*").filter("_m AND value IS NOT NULL").drop("_m")
 
 
 def missing_flags(df: DataFrame, columns: list[str], key: str = "id") -> DataFrame:

@@ -82,6 +82,8 @@ class Moments:
         i = self.cols.index(c) + 1
         if self.n - ddof <= 0:
             return None
+        if self.mins[c] == self.maxs[c]:
+            return 0.0
         ss = self.M[i, i] - self.M[0, i] ** 2 / self.n
         return float(np.sqrt(max(ss, 0.0) / (self.n - ddof)))
 

@@ -27,8 +27,6 @@ from ridgeline.functions.random import uniform
 from ridgeline.session import ship_package
 
 BLOCK_ROWS = 4096
-# Extra candidates per query re-ranked by exact distance after the fast preselection.
-CANDIDATE_MARGIN = 8
 
 
 def knn(queries: DataFrame, refs: DataFrame, key: str, features: list[str], k: int,
@@ -65,35 +63,27 @@ def knn(queries: DataFrame, refs: DataFrame, key: str, features: list[str], k: i
         order_r = np.argsort(rid, kind="stable")
         R, rid = R[order_r], rid[order_r]
         kk = min(k, len(rid))
-        m = min(len(rid), kk + CANDIDATE_MARGIN)
         r2 = (R * R).sum(axis=1)
+        rounding = 8 * (R.shape[1] + 4) * np.finfo(float).eps
         out_q, out_r, out_d = [], [], []
         for s0 in range(0, len(qid), 256):
             Qc, qc = Q[s0:s0 + 256], qid[s0:s0 + 256]
-            # Squared distances by one matrix product pick candidates; the candidates'
-            # exact distances then decide the order, ties going to the smaller id.
-            A = (Qc * Qc).sum(axis=1)[:, None] + r2[None, :] - 2.0 * (Qc @ R.T)
+            # Squared distances by one matrix product pick candidates: all references that
+            # may be as near as the k-th, given how far the product can round. Their exact
+            # distances then decide the order, ties going to the smaller id.
+            q2 = (Qc * Qc).sum(axis=1)
+            A = q2[:, None] + r2[None, :] - 2.0 * (Qc @ R.T)
             if exclude_self:
                 A[qc[:, None] == rid[None, :]] = np.inf
-            cand = np.argpartition(A, m - 1, axis=1)[:, :m] if m < A.shape[1] \
-                else np.tile(np.arange(A.shape[1]), (len(A), 1))
-            # Rows whose m-th value is shared by more references than fit keep the
-            # smallest ids among them, as a stable sort would.
-            edge = np.take_along_axis(A, cand, axis=1).max(axis=1)
-            tied = np.nonzero((A <= edge[:, None]).sum(axis=1) > m)[0]
-            if len(tied):
-                cand[tied] = np.argsort(A[tied], axis=1, kind="stable")[:, :m]
-            diff = Qc[:, None, :] - R[cand]
-            D = np.sqrt((diff * diff).sum(-1))
-            if exclude_self:
-                D[qc[:, None] == rid[cand]] = np.inf
-            ids = rid[cand]
-            order = np.lexsort((ids, D), axis=1)[:, :kk]
-            dd = np.take_along_axis(D, order, axis=1)
-            ok = np.isfinite(dd)
-            out_q.append(np.repeat(qc, kk).reshape(len(qc), kk)[ok])
-            out_r.append(np.take_along_axis(ids, order, axis=1)[ok])
-            out_d.append(dd[ok])
+            edge = np.partition(A, kk - 1, axis=1)[:, kk - 1] + rounding * (q2 + r2.max())
+            qi, ri = np.nonzero((A <= edge[:, None]) & (A < np.inf))
+            D = np.sqrt(((Qc[qi] - R[ri]) ** 2).sum(axis=1))
+            order = np.lexsort((rid[ri], D, qi))
+            qi, ri, D = qi[order], ri[order], D[order]
+            near = np.arange(len(qi)) - np.searchsorted(qi, qi) < kk
+            out_q.append(qc[qi[near]])
+            out_r.append(rid[ri[near]])
+            out_d.append(D[near])
         return pd.DataFrame({"query_id": np.concatenate(out_q), "ref_id": np.concatenate(out_r),
                              "dist": np.concatenate(out_d)})
 

@@ -15,7 +15,7 @@ from ridgeline.operators import metrics, sampling, trees
 from ridgeline.operators.classifiers import LinearClassifierModel, lda_fit, logistic_fit
 from ridgeline.operators.scaling import standardize_fit
 from ridgeline.plans.cells import repaired
-from ridgeline.plans.common import MEASURES, SEED
+from ridgeline.plans.common import MEASURES, SEED, cells_in_range
 
 TARGET = "diagnosis"
 # Penalty λ of the weighted logistic model (objective Σwℓ/n + λ‖w‖²/(2n)).
@@ -95,10 +95,41 @@ def logistic_binary(spark: SparkSession, root: str) -> DataFrame:
                     F.when(p >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"))
 
 
+def lab_transfer_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well the discriminant model carries over to a lab it has not seen.
+
+    Each lab is scored by a model of all other labs, whose means also fill the missing
+    measurements on both sides. Metrics are null where the other labs lack a class.
+    """
+    d = cells_in_range(spark, root).filter(F.col("lab").isNotNull()).select("id", "lab", TARGET, *MEASURES).persist()
+    counts = d.groupBy("lab").agg(F.count(F.lit(1)).alias("test_rows"),
+                                  F.count_if(F.col(TARGET) == 1.0).alias("positives"))
+    total = d.count()
+    scored = None
+    for lab in [r["lab"] for r in counts.collect()]:
+        others = d.filter(F.col("lab") != lab)
+        means = others.agg(*[F.avg(c).alias(c) for c in MEASURES]).first().asDict()
+        known = [c for c in MEASURES if means[c] is not None]
+        fills = {c: F.coalesce(F.col(c), F.lit(means[c])) for c in known}
+        model = lda_fit(others.withColumns(fills), known, TARGET) if known else None
+        if model is not None and len(model.fitted["labels"]) == 2:
+            own = score_binary(model, d.filter(F.col("lab") == lab).withColumns(fills)) \
+                .withColumn("lab", F.lit(lab))
+            scored = own if scored is None else scored.unionByName(own)
+    rows = counts.select("lab", (F.lit(total) - F.col("test_rows")).alias("train_rows"), "test_rows",
+                         "positives")
+    names = ["accuracy", "precision", "recall", "f1", "roc_auc"]
+    if scored is None:
+        return rows.select("*", *[F.lit(None).cast("double").alias(c) for c in names])
+    wide = scored_report(scored, by=["lab"]).groupBy("lab").pivot("metric", names).agg(F.first("value"))
+    return rows.join(wide, "lab", "left")
+
+
 LABELS = [0.0, 1.0]
 TREE_DEPTH = 5
 FOREST_TREES = 10
 FOREST_DEPTH = 10
+FOREST_BINS = 64
 
 
 def best_split(spark: SparkSession, root: str) -> DataFrame:
@@ -135,11 +166,14 @@ def tree_leaf_share(tree: dict, leaves: DataFrame, d: DataFrame) -> DataFrame:
 
 def fit_forest(d: DataFrame, n_trees: int = FOREST_TREES, max_depth: int = FOREST_DEPTH,
                seed: int = SEED) -> list[dict]:
-    """Trees grown together on exact bootstrap samples (row weights), all features."""
+    """Trees grown together on exact bootstrap samples (row weights), all features.
+
+    Splits are searched among ``FOREST_BINS`` observed values per measurement, chosen once.
+    """
     w = trees.bootstrap_weights(d, n_trees, seed)
-    rows = d.join(w, on="id", how="inner")
+    rows = trees.bin_values(d, MEASURES, FOREST_BINS).join(w, on="id", how="inner")
     model, _ = trees.grow(rows, MEASURES, TARGET, LABELS, weight="weight", tree="tree",
-                          max_depth=max_depth)
+                          max_depth=max_depth, max_values=FOREST_BINS)
     return [trees.tree_arrays(model[t], LABELS) for t in sorted(model)]
 
 

@@ -243,6 +243,34 @@ def district_price_model(spark: SparkSession, root: str) -> DataFrame:
     return m.groupBy("district").applyInPandas(_district_fit, _DISTRICT_SCHEMA)
 
 
+def price_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's listings priced by a model that has seen earlier months only.
+
+    One pass collects moments per month. Their running sums give each month's model, and a
+    second pass prices the rows. The result has the errors of each month but the first.
+    """
+    d = (listings(spark, root).dropna(subset=["age", "rooms", "price"])
+         .withColumn("month", F.trunc(F.col("listed_at").cast("date"), "month")))
+    months = sorted(lin.moments(d, COLS, by=["month"]).collect(), key=lambda r: r["month"])
+    models, seen = [], None
+    for row in months:
+        if seen is not None:
+            fit = DesignFit(seen)
+            raw = fit.price_range * (fit.T[[0] + FEAT_IDX, :].T @ fit.solve(LAMBDA))
+            raw[0] += fit.price_min
+            models.append((row["month"], int(seen.n), raw.tolist()))
+        own = lin.Moments.from_row(row, COLS)
+        seen = own if seen is None else seen + own
+    table = spark.createDataFrame(models, "month date, train_rows bigint, raw array<double>")
+    predicted = F.col("raw")[0]
+    for i in FEAT_IDX:
+        predicted = predicted + F.col("raw")[i] * F.col(COLS[i - 1])
+    priced = d.join(table, "month").withColumn("predicted", predicted)
+    bias = priced.groupBy("month", "train_rows").agg(F.avg(F.col("predicted") - F.col("price")).alias("bias"))
+    return regression_metrics_of(priced, by=["month"]).join(bias, "month").select(
+        "month", "train_rows", F.col("rows").alias("test_rows"), "rmse", "mae", "r2", "bias")
+
+
 # --- model-based imputation -------------------------------------------------------------
 
 AGE_PREDICTORS = ["area_m2", "rooms", "is_house", "has_pool"]

@@ -106,3 +106,23 @@ def test_pca_matches_numpy_and_errors_fall(spark):
     errs = decompose.reconstruction_errors(df, m, "v", [1, 2, 4, 6])
     e = [errs[k] for k in (1, 2, 4, 6)]
     assert all(a >= b - 1e-12 for a, b in zip(e, e[1:])) and abs(e[-1]) < 1e-9
+
+
+def test_random_start_can_be_repeated_from_its_returned_centres(spark, data_dir):
+    from ridgeline.plans import points
+    root = f"{data_dir}/sf0.001"
+    got = points.kmeans_random_start(spark, root).toPandas()
+    X = points.points_std(spark, root).select("x", "y").toPandas().to_numpy()
+    c, last = got[["start_x", "start_y"]].to_numpy(), np.inf
+    assert all((np.abs(X - s).max(axis=1) < 1e-12).any() for s in c)
+    for _ in range(300):
+        lab = ((X[:, None] - c[None]) ** 2).sum(-1).argmin(axis=1)
+        c = np.array([X[lab == k].mean(axis=0) for k in range(5)])
+        own = np.array([((X[lab == k] - c[k]) ** 2).sum() for k in range(5)])
+        if abs(last - own.sum()) <= 1e-4 * last < np.inf:
+            break
+        last = own.sum()
+    assert np.allclose(got[["x", "y"]], c, rtol=1e-6, atol=1e-9)
+    assert np.allclose(got.inertia, own, rtol=1e-6) and got["size"].sum() == len(X)
+    warm = points.kmeans_warm_start(spark, root).toPandas()
+    assert warm.cluster.tolist() == [0, 1, 2, 3, 4] and warm["size"].sum() == len(X)

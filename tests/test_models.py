@@ -110,3 +110,95 @@ def test_price_model_round_trip(spark, data_dir):
     assert a.predicted_price.equals(b.predicted_price)
     valid = a.predicted_price.dropna()
     assert len(valid) > 0 and (valid > 0).all()
+
+
+def test_binned_values_give_the_same_side_of_every_cut(spark):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"id": np.arange(500, dtype="int64"), "a": rng.normal(size=500)})
+    df = spark.createDataFrame(pdf)
+    got = trees.bin_values(df, ["a"], 8).toPandas().sort_values("id").a.to_numpy()
+    cuts = np.unique(got)
+    assert len(cuts) <= 8 and np.isin(cuts, pdf.a).all() and cuts[-1] == pdf.a.max()
+    for t in cuts:
+        assert ((got <= t) == (pdf.a.to_numpy() <= t)).all()
+
+
+def test_large_nodes_split_like_small_ones(spark):
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame({"id": np.arange(300, dtype="int64"), "a": rng.normal(size=300).round(1),
+                        "b": rng.normal(size=300), "one": 1.0})
+    pdf["y"] = ((pdf.a > 0.2) ^ (rng.random(300) < 0.2)).astype(float)
+    df = spark.createDataFrame(pdf)
+    small, large = (trees.split_candidates(df, ["a", "b"], [0.0, 1.0], "y", "one", [], n)
+                    .orderBy("fi").collect() for n in (300, None))
+    assert [(r.fi, r.threshold) for r in small] == [(r.fi, r.threshold) for r in large]
+
+
+def test_backtest_months_match_a_direct_fit(spark, data_dir):
+    """The last month's errors equal those of a ridge model fitted with NumPy."""
+    import os
+    from ridgeline.plans import prices
+    from ridgeline.plans.common import listings
+    root = os.path.join(data_dir, "sf0.001")
+    got = prices.price_backtest_job(spark, root).toPandas().sort_values("month")
+    d = listings(spark, root).dropna(subset=["age", "rooms", "price"]).toPandas()
+    month = d.listed_at.dt.to_period("M")
+    assert len(got) == month.nunique() - 1 and got.test_rows.sum() == (month > month.min()).sum()
+    old, new = d[month < month.max()], d[month == month.max()]
+
+    def scaled(x):
+        z = x[prices.FEATURES].astype(float).copy()
+        z["area_m2"] = (z.area_m2 - old.area_m2.min()) / (old.area_m2.max() - old.area_m2.min())
+        for c in ("age", "rooms"):
+            z[c] = (z[c] - old[c].mean()) / old[c].std()
+        return np.column_stack([np.ones(len(z)), z])
+
+    low, high = old.price.min(), old.price.max()
+    X, penalty = scaled(old), prices.LAMBDA * np.diag([0.0] + [1.0] * 5)
+    w = np.linalg.solve(X.T @ X + penalty, X.T @ ((old.price - low) / (high - low)))
+    e = scaled(new) @ w * (high - low) + low - new.price
+    last = got.iloc[-1]
+    assert last.train_rows == len(old)
+    assert np.allclose([last.rmse, last.mae, last.bias],
+                       [np.sqrt((e ** 2).mean()), e.abs().mean(), e.mean()], rtol=1e-6)
+
+
+def test_forest_ranks_samples_it_has_not_drawn(spark, data_dir):
+    """Out-of-bag vote shares reach a ROC area of 0.85."""
+    import os
+    from pyspark.sql import functions as F
+    from ridgeline.plans import diagnosis as dg
+    from ridgeline.plans.cells import repaired
+    d = repaired(spark, os.path.join(data_dir, "sf0.01"))
+    forest = dg.fit_forest(d)
+    drawn = trees.bootstrap_weights(d, dg.FOREST_TREES, dg.SEED).toPandas()
+    votes = d.select("id", dg.TARGET, *[trees.predict_expr(a, dg.MEASURES).alias(f"t{i}")
+                                        for i, a in enumerate(forest)]).filter(
+        F.col(dg.TARGET).isNotNull()).toPandas().set_index("id")
+    left_out = pd.DataFrame(True, index=votes.index, columns=range(dg.FOREST_TREES))
+    for t, own in drawn.groupby("tree"):
+        left_out.loc[left_out.index.isin(own.id), t] = False
+    share = votes.iloc[:, 1:].where(left_out.to_numpy()).mean(axis=1).dropna()
+    y, rank = votes[dg.TARGET].loc[share.index] == 1.0, share.rank()
+    area = (rank[y].sum() - y.sum() * (y.sum() + 1) / 2) / (y.sum() * (~y).sum())
+    assert area >= 0.85
+
+
+def test_lab_transfer_never_uses_the_scored_lab(spark, data_dir):
+    import os
+    from ridgeline.plans import diagnosis as dg
+    from ridgeline.plans.common import cells_in_range
+    root = os.path.join(data_dir, "sf0.001")
+    got = dg.lab_transfer_job(spark, root).toPandas().set_index("lab")
+    d = cells_in_range(spark, root).toPandas()
+    for lab, row in got.iterrows():
+        own, rest = d[d.lab == lab], d[d.lab != lab]
+        means = rest[dg.MEASURES].mean()
+        X, y = rest[dg.MEASURES].fillna(means).to_numpy(), rest.diagnosis.to_numpy()
+        mu = [X[y == k].mean(axis=0) for k in (0, 1)]
+        S = sum((X[y == k] - m).T @ (X[y == k] - m) for k, m in enumerate(mu)) / (len(y) - 2)
+        a = np.linalg.pinv(S) @ (mu[1] - mu[0])
+        score = own[dg.MEASURES].fillna(means).to_numpy() @ a - (mu[0] + mu[1]) @ a / 2 \
+            + np.log((y == 1).mean() / (y == 0).mean())
+        assert (row.train_rows, row.test_rows) == (len(rest), len(own))
+        assert np.isclose(row.accuracy, ((score >= 0) == (own.diagnosis == 1)).mean())

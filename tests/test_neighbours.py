@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from ridgeline.operators.impute import knn_fill_values, missing_flags
 from ridgeline.operators.neighbours import knn
 
 
@@ -18,3 +19,19 @@ def test_knn_matches_brute_force(spark):
         order = sorted(range(150), key=lambda j: (D[q, j], j))[:4]
         mine = got[got.query_id == q].sort_values("nn_rank").ref_id.tolist()
         assert mine == order
+
+
+def test_equally_near_references_go_by_id(spark):
+    # Thirty references on a circle around the query: rounding must not choose among them.
+    rows = [(0, 0.0, 1e4)] + [(i, 3.0 * (-1) ** i, 1e4) for i in range(1, 31)]
+    df = spark.createDataFrame(rows, "id long, a double, b double").repartition(4)
+    got = knn(df.filter("id = 0"), df, "id", ["a", "b"], 5).orderBy("nn_rank").collect()
+    assert [r["ref_id"] for r in got] == [1, 2, 3, 4, 5]
+
+
+def test_a_column_without_values_does_not_stop_the_other_fills(spark):
+    rows = [(i, float(i), None if i == 3 else 2.0 * i, None) for i in range(9)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double")
+    fills = knn_fill_values(df.fillna({"b": 8.0}), missing_flags(df, ["a", "b", "c"]),
+                            ["a", "b", "c"], k=2).collect()
+    assert [(r["id"], r["column_name"]) for r in fills] == [(3, "b")]
