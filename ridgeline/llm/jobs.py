@@ -47,10 +47,14 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unigram_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens that the unigram vocabulary of 32,000 pieces needs for every document."""
-    return unigram.token_counts(table(spark, root, "documents"),
-                                unigram.read_vocabulary(tokenizer_file("piece_bpe_32k.model")),
-                                keep=["doc_id"])
+    """Tokens that a unigram vocabulary of 32,000 pieces needs for every document.
+
+    The file's scores are ranks of merges, so the pieces' probabilities are learned from the
+    documents themselves.
+    """
+    docs = table(spark, root, "documents")
+    pieces = unigram.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return unigram.token_counts(docs, unigram.learn_scores(docs, pieces), keep=["doc_id"])
 
 
 def language_of_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ridgeline.llm import bpe, credentials, langid, lines, mixing, simhash, substrings, unigram
+from ridgeline.llm import bpe, credentials, jobs, langid, lines, mixing, simhash, substrings, unigram
 from ridgeline.llm.words import word_count
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -85,6 +85,45 @@ def test_unigram_counts_agree_with_a_full_viterbi(spark, fallback):
             assert row["n_tokens"] == len(theirs.encode("▁" + text.replace(" ", "▁")).ids)
 
 
+def plain_expected(word, scores):
+    """Expected piece counts from a list of all segmentations."""
+    def ways(rest):
+        if not rest:
+            yield ()
+        for k in range(1, len(rest) + 1):
+            if rest[:k] in scores:
+                yield from ((rest[:k], *w) for w in ways(rest[k:]))
+    chances = {w: np.exp(sum(scores[p] for p in w)) for w in ways(word)}
+    out = Counter()
+    for w, p in chances.items():
+        for piece in w:
+            out[piece] += p / sum(chances.values())
+    return out
+
+
+def test_piece_probabilities_are_learned_from_all_segmentations(spark):
+    pieces = ["▁", "a", "b", "ab", "▁a", "▁ab", "ba", "▁▁"]
+    texts = ["ab ab  ba", "aab b", "abab", "", None, "b   a"]
+    scores = dict.fromkeys(pieces, -np.log(len(pieces)))
+    for _ in range(3):
+        n = Counter(dict.fromkeys(pieces, 0.0))
+        for t in filter(None, texts):
+            n.update(plain_expected("▁" + t.replace(" ", "▁"), scores))
+        n = {p: max(x, 0.5) for p, x in n.items()}
+        scores = {p: np.log(x / sum(n.values())) for p, x in n.items()}
+    assert unigram.learn_scores(table(spark, texts), pieces, rounds=3) == pytest.approx(scores, abs=1e-4)
+    long = unigram.Pieces(pieces).expected(["ab" * 3000], np.ones(1), np.full(len(pieces), -9.0))
+    assert np.isfinite(long).all() and long @ [len(p) for p in pieces] == pytest.approx(6000)
+
+
+def test_common_words_are_one_token(spark, tmp_path):
+    r = random.Random(5)
+    words = "the of and that with from this have which would".split()
+    texts = [" ".join(r.choices(words, k=50)) for _ in range(40)]
+    table(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert {x["n_tokens"] for x in jobs.unigram_counts(spark, str(tmp_path)).collect()} == {50}
+
+
 def plain_fingerprint(text, n):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
