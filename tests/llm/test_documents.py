@@ -283,6 +283,26 @@ def test_secrets_are_found_and_redacted(spark, tokenizer):
         assert row["text"] == expected
 
 
+def test_secrets_of_any_form_are_found_and_look_alikes_are_not(spark, tokenizer):
+    # All credentials here are made up for the test.
+    token = "ghp_" + "a1B2c3D4e5F6" * 3
+    secrets = {"password=Summer2024": "Summer2024", "db_password = Pa$$w0rd-2024, he said": "Pa$$w0rd-2024",
+               'passwd: "correct horse"': "correct horse", "login?password=hunter&user=bob": "hunter",
+               f"clone https://{token}@github.com/org/repo": token,
+               "use postgres://user:S3cretPassw0rd@host/db now": "S3cretPassw0rd"}
+    r = random.Random(2)
+    digits = ["".join(r.choices("0123456789abcdef", k=40)) for _ in range(40)]
+    clean = [f"see commit {d} of the tree" for d in digits]
+    clean += [f"row {d[:8]}-{d[8:12]}-{d[12:16]}-{d[16:20]}-{d[20:32]} is gone" for d in digits]
+    clean += [f"at https://example.org/a{i}/page-{i}/index.html today" for i in range(40)]
+    clean += ["password=None", "password=${DB_PASSWORD}", "http://host:8080/x?mail=a@b.com"]
+    texts = [*secrets, *clean]
+    found = {i: [] for i in range(len(texts))}
+    for row in credentials.scan(table(spark, texts), tokenizer).collect():
+        found[row["doc_id"]].append(texts[row["doc_id"]][row["start"]:row["start"] + row["length"]])
+    assert list(found.values()) == [*[[s] for s in secrets.values()], *[[] for _ in clean]]
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     docs = table(spark, ["x"]).limit(0)
     weight = F.lit(1.0)
