@@ -79,33 +79,35 @@ def measure(docs: DataFrame, key: str = "doc_id", text: str = "text",
                                                 F.length(x).alias("chars"))).alias("lines"))
 
 
-def frequent_lines(measured: DataFrame, least: int, share: float) -> DataFrame:
+def frequent_lines(measured: DataFrame, least: int, share: float, many: int) -> DataFrame:
     """(host, line): lines in more than ``least`` documents and ``share`` of their host's.
 
+    Lines in more than ``many`` documents are frequent whatever the size of their host.
     Lines are made distinct within each document and counted before they are shuffled.
     """
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("docs"))
     seen = measured.select("host", F.explode(F.array_distinct("lines.line")).alias("line")) \
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > least)
-    return seen.join(hosts, "host").filter(F.col("n") > share * F.col("docs")).select("host", "line")
+    often = (F.col("n") > share * F.col("docs")) | (F.col("n") > many)
+    return seen.join(hosts, "host").filter(often).select("host", "line")
 
 
 def quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source",
                   least: int = 20, share: float = 0.02, left: float = 0.5, min_words: int = 50,
-                  max_repeated: float = 0.5) -> DataFrame:
+                  max_repeated: float = 0.5, many: int = 1000) -> DataFrame:
     """Counts, removed lines and verdict of every document; one row for each row of ``docs``.
 
     ``base_failed``: under ``min_words`` words, or more than ``max_repeated`` of them in
     repeated three-word windows. Lines found in more than ``least`` documents and more than
-    ``share`` of all documents of a host are boilerplate there: ``removed_lines`` has their
-    hashes. A document is kept if it passes the base rules and at least ``left`` of its
+    ``share`` of all documents of a host, or in more than ``many`` of them, are boilerplate
+    there: ``removed_lines`` has their hashes. A document is kept if it passes the base rules and at least ``left`` of its
     characters in lines stay. Null texts are empty, null hosts are one host.
     """
     spark = docs.sparkSession
     m = written(spark, measure(docs, key, text, host), "line-quality")
     cut = (m.select("row", "host", F.explode("lines").alias("l"))
            .select("row", "host", "l.line", "l.chars")
-           .join(frequent_lines(m, least, share), ["host", "line"])
+           .join(frequent_lines(m, least, share, many), ["host", "line"])
            .groupBy("row").agg(F.sum("chars").alias("gone"),
                                F.collect_set("line").alias("removed_lines")))
     total = F.aggregate("lines.chars", F.lit(0).cast("long"), lambda a, b: a + b)

@@ -210,6 +210,15 @@ def test_line_quality_counts_and_boilerplate(spark):
     assert text.select(cut).first()[0] == "body"
 
 
+def test_lines_in_many_documents_go_from_hosts_of_any_size(spark):
+    ends = ["footer of all"] * 60 + ["seldom seen"] * 25 + [f"own {chr(97 + i % 26) * (i + 1)}" for i in range(915)]
+    small = ["seldom seen"] * 25 + ["own"] * 5
+    docs = table(spark, [*ends, *small], sources=["large"] * len(ends) + ["small"] * len(small))
+    removed = {r["doc_id"] for r in lines.quality_rules(docs, least=20, share=0.1, many=50).collect()
+               if r["removed_lines"]}
+    assert removed == {*range(60), *range(1000, 1025)}
+
+
 def plain_targets(sizes, weights, total, most):
     """Shares by weight; what is above a limit is shared again until nothing is."""
     target = dict.fromkeys(sizes, 0.0)
