@@ -7,7 +7,9 @@ smallest hash form a run of text. Equal strings lie in runs with the same hash.
 
 Equal runs are settled by their hashes alone, first within a batch of texts and then over the
 corpus. Only runs that share a hash without being equal, at the ends of a copied passage or
-around a change, and runs that repeat themselves have their bytes sorted and compared.
+around a change, and runs that repeat themselves have their bytes sorted and compared. Where
+very many runs share a hash, as around a passage that is quoted everywhere, their strings are
+spread by hashes of their own instead.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.batches import slices, written
@@ -27,8 +29,10 @@ from ridgeline.session import ship_package
 LENGTH = 100
 GRAM = 36
 SLICE_BYTES = 2_000_000
-#: Bytes of runs that are sorted together; a run hash is never split.
+#: Bytes of runs that are sorted together; the runs of one hash are never split.
 SORT_BYTES = 500_000
+#: Runs of one hash with more bytes than this are not sorted together but spread.
+SPREAD_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _FULL = (1 << 64) - 1
 
@@ -228,6 +232,27 @@ def _sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield spans(held)
 
 
+def _spread_spans(runs_of_text: DataFrame) -> DataFrame:
+    """Spans of texts that repeat in runs of text, string by string and over all tasks.
+
+    The earliest place of each string is a minimum that every task prepares for its own rows.
+    """
+    def string(i: Column) -> Column:
+        return F.substring(F.col("bytes"), i + 1, F.lit(LENGTH))
+
+    hashed = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(
+        i.alias("i"), F.xxhash64(string(i)).alias("h"), F.hash(string(i)).alias("g")))
+    each = runs_of_text.select("doc", "tie", "start", F.explode(hashed).alias("x")).select(
+        F.struct("doc", "tie", (F.col("start") + F.col("x.i")).alias("at")).alias("place"), "x.h", "x.g")
+    first = each.groupBy("h", "g").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
+        .filter(F.col("first") < F.col("last")).drop("last")
+    # Strings that start in the same LENGTH bytes touch, so they are one span.
+    return (each.join(first, ["h", "g"]).filter(F.col("place") > F.col("first"))
+            .groupBy("place.doc", "place.tie", F.floor(F.col("place.at") / LENGTH).alias("block"))
+            .agg(F.min("place.at").alias("start"), (F.max("place.at") + LENGTH).cast("int").alias("end"))
+            .drop("block"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
@@ -249,14 +274,16 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(kept, pa.binary())], ["key", "n_bytes", "removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                   spread: int = SPREAD_BYTES) -> DataFrame:
     """(key, n_bytes, removed, kept): texts without the long strings seen before.
 
     A byte goes if it lies in a string of ``LENGTH`` bytes of its document that also starts
     earlier: in a document with a smaller key or further ahead in the same one. ``removed``
     has the maximal removed (start, end) spans in bytes and ``kept`` the other bytes, which
     may cut a character. Null texts are empty, null keys come first. Rows that share a key are
-    ordered by a hash of their text; rows that repeat both are one document.
+    ordered by a hash of their text; rows that repeat both are one document. Runs that share
+    a hash and have more than ``spread`` bytes together are not held in one task.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -279,15 +306,29 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
               .select("doc", "tie", "start", "n", "least", "earlier"))
     marked = written(spark, marked, "repeated-runs")
 
-    open_runs = marked.filter(~F.col("earlier")).withColumnsRenamed({"doc": "d", "tie": "t"})
     cut = F.expr(f"substring(text, start + 1, n + {LENGTH - 1})")
-    bytes_of = (rows.join(open_runs, (F.col("doc") == F.col("d")) & (F.col("tie") == F.col("t")))
+
+    def bytes_of(some: DataFrame) -> DataFrame:
+        some = some.withColumnsRenamed({"doc": "d", "tie": "t"})
+        return (rows.join(some, (F.col("doc") == F.col("d")) & (F.col("tie") == F.col("t")))
                 .select("least", "doc", "tie", "start", "n", cut.alias("bytes")))
-    sorted_runs = bytes_of.repartition("least").sortWithinPartitions("least") \
+
+    open_runs = marked.filter(~F.col("earlier"))
+    large = written(spark, open_runs.groupBy("least").agg(F.sum(F.col("n") + LENGTH - 1).alias("size"))
+                    .filter(F.col("size") > spread).select("least"), "frequent-runs")
+    spread_spans = None
+    if not large.isEmpty():
+        often = written(spark, bytes_of(open_runs.join(large, "least", "left_semi")), "spread-runs")
+        spread_spans = _spread_spans(often)
+        open_runs = open_runs.join(large, "least", "left_anti")
+    sorted_runs = bytes_of(open_runs).repartition("least").sortWithinPartitions("least") \
         .mapInArrow(_sort_runs, "doc long, tie int, start int, end int")
     settled = marked.filter("earlier").select(
         "doc", "tie", "start", (F.col("start") + F.col("n") + LENGTH - 1).cast("int").alias("end"))
-    spans = (settled.unionByName(sorted_runs).groupBy(F.col("doc").alias("d"), F.col("tie").alias("t"))
+    found = settled.unionByName(sorted_runs)
+    if spread_spans is not None:
+        found = found.unionByName(spread_spans)
+    spans = (found.groupBy(F.col("doc").alias("d"), F.col("tie").alias("t"))
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     cleaned = rows.join(spans, (F.col("doc") == F.col("d")) & (F.col("tie") == F.col("t")), "left") \
         .select("doc", "text", "spans").mapInArrow(

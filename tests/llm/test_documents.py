@@ -165,11 +165,12 @@ def plain_removal(texts):
     return out
 
 
-def test_repeated_substrings_agree_with_a_set_of_all_strings(spark):
+@pytest.mark.parametrize("spread", [0, 5000, substrings.SPREAD_BYTES])
+def test_repeated_substrings_agree_with_a_set_of_all_strings(spark, spread):
     texts = made_up_texts(300, seed=9)
     expected = plain_removal(enumerate(texts))
     assert any(spans for _, spans in expected.values())
-    for row in substrings.remove_repeats(table(spark, texts)).collect():
+    for row in substrings.remove_repeats(table(spark, texts), spread=spread).collect():
         kept, spans = expected[row["doc_id"]]
         assert (bytes(row["kept"]), [tuple(s) for s in row["removed"]]) == (kept, spans)
 
