@@ -15,6 +15,7 @@ step close to the cost of scanning the cached input once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -82,17 +83,29 @@ def partition_results(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
                       combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
                       depth: int = 2, payload=None) -> np.ndarray:
     """Like :func:`partition_sum` but merged with an associative ``combine``; ``fn``
-    sees the whole partition at once (used for local training that is then averaged)."""
+    sees the whole partition at once."""
+    def whole(frames: Iterator[pd.DataFrame], *extra) -> np.ndarray:
+        return fn(pd.concat(list(frames), ignore_index=True), *extra)
+
+    return stream_results(df, whole, combine, depth, payload)
+
+
+def stream_results(df: DataFrame, fn: Callable[..., np.ndarray],
+                   combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                   depth: int = 2, payload=None) -> np.ndarray:
+    """Like :func:`partition_results`, but ``fn`` gets an iterator over the partition's Arrow
+    batches, so that a partition may be larger than memory (used for local training that
+    is then averaged)."""
     ship_package(df.sparkSession)
     shipped = _Shipped(df, payload)
     bc = shipped.bc
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         extra = () if bc is None else (bc.value,)
-        frames = [b for b in batches if len(b)]
-        if frames:
-            yield pd.DataFrame({"g": [np.asarray(fn(pd.concat(frames, ignore_index=True),
-                                                    *extra), dtype=float)]})
+        frames = (b for b in batches if len(b))
+        first = next(frames, None)
+        if first is not None:
+            yield pd.DataFrame({"g": [np.asarray(fn(chain([first], frames), *extra), dtype=float)]})
 
     try:
         parts = df.mapInPandas(run, "g array<double>")
