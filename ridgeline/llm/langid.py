@@ -117,13 +117,13 @@ def document_frequencies(docs: DataFrame, text: str = "text") -> tuple[int, np.n
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-        train_rows: int = 5000, shards: int = 4, epochs: int = 3, alpha: float = 1.0,
+        train_rows: int = 5000, language_rows: int = 100, shards: int = 4, epochs: int = 3, alpha: float = 1.0,
         beta: float = 1.0, l1: float = 1e-3, l2: float = 1e-3) -> LanguageModel:
     """A language model learned from rows with a text and a label.
 
-    Document frequencies come from all rows. The classifier is trained on at most about
+    Languages and document frequencies come from all rows. The classifier is trained on about
     ``train_rows`` of them, those with the smallest hashes of ``key``, whatever the size of
-    the table. A fifth of these calibrates the temperature and is not trained on; the rest
+    the table; a rare language has about ``language_rows`` there, or all it has. A fifth of these calibrates the temperature and is not trained on; the rest
     is dealt to ``shards`` tasks, whose weights are averaged. Without usable rows the model
     knows no language and finds every text undetermined.
     """
@@ -132,10 +132,12 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
                            F.col(label).alias("y")).dropna()
     total, held = document_frequencies(rows, "t")
     idf = np.log((1.0 + total) / (1.0 + held)) + 1.0
-    last = rows.select("h").orderBy("h").limit(train_rows).agg(F.max("h")).first()[0]
-    if last is None:
+    if not total:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)))
-    sample = written(spark, rows.filter(F.col("h") <= last), "language-sample")
+    sizes = rows.groupBy("y").agg(F.count(F.lit(1)).alias("n"))
+    share = F.greatest(F.lit(train_rows / total), F.lit(float(language_rows)) / F.col("n"))
+    drawn = rows.join(F.broadcast(sizes), "y").filter(F.col("h") / F.lit(2.0 ** 64) + 0.5 <= share)
+    sample = written(spark, drawn.select("h", "t", "y"), "language-sample")
     languages = sorted(r[0] for r in sample.select("y").distinct().collect())
     index = {y: i for i, y in enumerate(languages)}
 

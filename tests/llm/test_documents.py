@@ -275,6 +275,14 @@ def test_language_model_learns_from_labels_alone(spark):
     assert langid.fit(docs.limit(0)).predict("lorem") == ("und", 0.0)
 
 
+def test_language_model_knows_rare_languages(spark):
+    made = [("aa", "lorem dolo sita amen")] * 1200 + [("bb", "zug weck ßig trüb")] * 12
+    docs = spark.createDataFrame([(i, t, k) for i, (k, t) in enumerate(made)],
+                                 "doc_id long, text string, lang string")
+    model = langid.fit(docs, train_rows=40)
+    assert model.languages == ["aa", "bb"] and model.predict("weck zug trüb")[0] == "bb"
+
+
 def test_secrets_are_found_and_redacted(spark, tokenizer):
     # All credentials here are made up for the test.
     r = random.Random(3)
