@@ -16,8 +16,8 @@ from ridgeline.llm.batches import written
 from ridgeline.llm.jobs import source_weights, table, tokenizer_file
 from ridgeline.llm.words import word_count
 
-#: Documents go if no language is at least this likely; an even guess of four is 0.25.
-LEAST_CONFIDENCE = 0.3
+#: Documents go if no language is this far on the way from an even guess to certainty.
+LEAST_CONFIDENCE = 1 / 15
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -28,9 +28,17 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language (no letters, empty or null text)."""
-    found = langid.predict(keyed(docs), langid.fit(docs), keep=["row"])
-    clear = (F.col("lang_pred") != langid.UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE)
+    """Drop documents without a recognisable language (no letters, empty or null text).
+
+    Without labelled documents to learn from, all that have letters stay.
+    """
+    model = langid.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = langid.predict(keyed(docs), model, keep=["row"])
+    even = 1 / len(model.languages)
+    least = even + (1 - even) * LEAST_CONFIDENCE
+    clear = (F.col("lang_pred") != langid.UNDETERMINED) & (F.col("score") >= least)
     return found.filter(clear).select("row.*")
 
 

@@ -27,3 +27,18 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert not seen["secrets"]["text"].str.contains("0a1b2c3d").any()
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert final and all(x["round_trip"] and x["n_tokens"] > 0 for x in final)
+
+
+def test_documents_with_letters_stay_without_labels(spark):
+    docs = spark.createDataFrame([(1, "some words", None, "s"), (2, "12 3", None, "s"), (3, None, None, "s")],
+                                 "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
+
+
+def test_texts_unlike_both_of_two_languages_go(spark):
+    # The texts are made up.
+    rows = [(i, ("lorem dolo sita " if i % 2 else "zug weck trüb ") * 9, "ab"[i % 2], "s") for i in range(80)]
+    docs = spark.createDataFrame([*rows, (99, "жщ", None, "s")],
+                                 "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert kept == set(range(80))
