@@ -12,9 +12,10 @@ from pyspark.sql import types as T
 from ridgeline.session import run_dir, ship_package
 
 ARROW = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(),
-         "string": pa.string(), "binary": pa.binary()}
+         "string": pa.string(), "binary": pa.binary(), "ints": pa.list_(pa.int32())}
 SPARK = {"int": T.IntegerType(), "long": T.LongType(), "double": T.DoubleType(),
-         "boolean": T.BooleanType(), "string": T.StringType(), "binary": T.BinaryType()}
+         "boolean": T.BooleanType(), "string": T.StringType(), "binary": T.BinaryType(),
+         "ints": T.ArrayType(T.IntegerType())}
 #: Bytes of text handled at once; bounds the memory of a Python worker.
 SLICE_BYTES = 2_000_000
 

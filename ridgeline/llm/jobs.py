@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import (bpe, credentials, langid, lines, mixing, permindex, simhash, substrings,
-                           unigram)
+from ridgeline.llm import (bpe, collocations, copies, credentials, langid, lines, mixing, permindex,
+                           ranking, simhash, substrings, unigram)
 from ridgeline.llm.words import word_count
 
 
@@ -91,3 +91,20 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", gone.alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that are equal but for the case of A-Z, and what stays."""
+    found = copies.exact_duplicates(table(spark, root, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept",
+                        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def benchmark_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most of their rare words with each benchmark item."""
+    return ranking.rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed phrases of every language of the documents, most tightly bound first."""
+    return collocations.collocations(table(spark, root, "documents"))

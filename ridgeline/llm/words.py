@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,12 @@ def word_array(text: Column) -> Column:
     """The words in order (null: none)."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE))
+
+
+def byte_blocks(data: bytes, limit: int = 2_000_000) -> Iterator[bytes]:
+    """``data`` in blocks of about ``limit`` bytes that end at spaces, to bound lists of words."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + limit) + 1 or len(data)
+        yield data[start:end]
+        start = end
