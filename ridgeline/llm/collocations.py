@@ -8,6 +8,7 @@ count, and so on down to single words.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -58,50 +59,72 @@ def word_counts(texts: DataFrame) -> DataFrame:
         .groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
-def short_codes(words: list[bytes]) -> dict[bytes, bytes]:
-    """One character for each word, the shortest in UTF-8 for the first ones."""
-    usable = (c for c in range(0x110000) if c not in (32, 46) and not 0xD800 <= c < 0xE000)
-    return {w: chr(c).encode() for w, c in zip(words, usable)}
+def spelled(lang: str, word: bytes) -> bytes:
+    """A word of a language without a code: what no word can hold, a full stop and a tab, ends it."""
+    return b"." + lang.encode().hex().encode() + b":" + word + b"\t"
 
 
-def edges(texts: DataFrame, codes: dict[bytes, bytes], complete: bool, length: int) -> DataFrame:
-    """(lang, gram, n): what follows every word, up to ``length`` words with it.
+def short_codes(words: list[tuple[str, bytes]]) -> dict[str, dict[bytes, bytes]]:
+    """One character for each word of a language, the shortest in UTF-8 for the first ones."""
+    usable = (c for c in range(0x110000) if c not in b"\t\n." and not 0xD800 <= c < 0xE000)
+    codes: dict[str, dict[bytes, bytes]] = {}
+    for (lang, word), c in zip(words, usable):
+        codes.setdefault(lang, {})[word] = chr(c).encode()
+    return codes
+
+
+def edges(texts: DataFrame, codes: dict[str, dict[bytes, bytes]], complete: bool,
+          length: int) -> DataFrame:
+    """(gram, n): what follows every word, up to ``length`` words with it.
 
     A gram is shorter only where a piece ends, which is the correction that the counts of
-    shorter sequences need. Words are written as codes and others spelled behind a full stop;
-    if the codes are ``complete``, other words are too rare for any phrase and end a piece.
+    shorter sequences need. Words without a code are spelled; if the codes are ``complete``, such
+    words are too rare for any phrase and end a piece.
     """
-    def grams(codes_of: pa.Array) -> pa.Array:
-        """Grams that start at all but the last ``length - 1`` words; null for piece ends."""
-        at = np.arange(max(len(codes_of) - length + 1, 0))
-        there = codes_of.is_valid().to_numpy(zero_copy_only=False)
+    def grams(units: pa.Array) -> pa.Array:
+        """Grams that start at all but the last ``length - 1`` units; null units end a piece."""
+        at = np.arange(max(len(units) - length + 1, 0))
+        there = units.is_valid().to_numpy(zero_copy_only=False)
         at = at[there[at]]
-        columns, broken = [codes_of.take(pa.array(at))], np.zeros(len(at), bool)
+        columns, broken = [units.take(pa.array(at))], np.zeros(len(at), bool)
         for k in range(1, length):
             broken |= ~there[at + k]
-            columns.append(codes_of.take(pa.array(at + k, mask=broken)))
-        return pc.binary_join_element_wise(*columns, b" ", null_handling="skip")
-
-    def code(word: bytes) -> bytes | None:
-        return codes.get(word) or (None if word == b"." else b"." + word + b"\t")
+            columns.append(units.take(pa.array(at + k, mask=broken)))
+        return pc.binary_join_element_wise(*columns, b"", null_handling="skip")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list = []
         for lang, words in filter(lambda x: x[1], _words(batches)):
             # A block that ends within a piece leaves its last words to the next one.
-            found = rest + list(map(codes.get if complete else code, words))
+            known = codes.get(lang, {})
+            found = rest + [known.get(w) or (None if w == b"." else spelled(lang, w)) for w in words] \
+                if not complete else rest + list(map(known.get, words))
             rest = found[1 - length:] if words[-1] != b"." else []
             if not rest:
                 found += [None] * (length - 1)
             counts = grams(pa.array(found, pa.binary())).value_counts()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(counts)), counts.field("values"), counts.field("counts")],
-                ["lang", "gram", "n"])
+            yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")],
+                                             ["gram", "n"])
+
+    return _mapped(texts, run, "gram binary, n long")
+
 
-    return _mapped(texts, run, "lang string, gram binary, n long")
+def unit_grid(grams: list[bytes], length: int) -> tuple[np.ndarray, dict[int, bytes]]:
+    """One row of numbers per gram, -1 after its end, and the spelled words among the numbers."""
+    text, others = b"\n".join(grams).decode("utf-8", "surrogateescape"), {}
+    if "." in text:
+        def number(found: re.Match) -> str:
+            return others.setdefault(found[0], chr(0x10FFFF - len(others)))
+        text = re.sub("[.][^\t]*\t", number, text)
+    points = np.frombuffer((text + "\n").encode("utf-32-le"), np.uint32)
+    sizes = np.diff(np.flatnonzero(points == 10), prepend=-1) - 1
+    grid = np.full((len(sizes), length), -1)
+    grid[np.arange(length) < sizes[:, None]] = points[points != 10]
+    return grid, {ord(c): w.encode("utf-8", "surrogateescape") for w, c in others.items()}
 
 
-def paths(graph: DataFrame, codes: dict[bytes, bytes], least: int, length: int) -> DataFrame:
+def paths(graph: DataFrame, codes: dict[str, dict[bytes, bytes]], least: int,
+          length: int) -> DataFrame:
     """(lang, phrase, shortest, n): counts of all sequences that may occur ``least`` times.
 
     The edges are sorted over all tasks, so those that leave a node lie together and their sum
@@ -111,16 +134,10 @@ def paths(graph: DataFrame, codes: dict[bytes, bytes], least: int, length: int)
     count, so the counts of equal phrases have to be added up.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = {c: w for w, c in codes.items()}
+        words = {ord(c.decode()): (lang, w) for lang, known in codes.items() for w, c in known.items()}
         for batch in filter(len, batches):
-            lang = batch.column("lang").dictionary_encode()
-            parts = pc.split_pattern(batch.column("gram"), b" ")
-            sizes = np.diff(parts.offsets.to_numpy())
-            units = parts.flatten().dictionary_encode()
-            grid = np.full((len(sizes), length), -1)
-            grid[np.arange(length) < sizes[:, None]] = units.indices.to_numpy()
-            n = batch.column("n").to_numpy()
-            new = np.diff(lang.indices.to_numpy(), prepend=-1) != 0
+            grid, others = unit_grid(batch.column("gram").to_pylist(), length)
+            n, new = batch.column("n").to_numpy(), np.zeros(len(grid), bool)
             nodes = []  # by size: first edge, count and whether the node may go on elsewhere
             for k in range(length):
                 new = new | (np.diff(grid[:, k], prepend=-2) != 0)
@@ -140,15 +157,17 @@ def paths(graph: DataFrame, codes: dict[bytes, bytes], least: int, length: int)
                         rows.append(path)
                     here[first] = path
                 longer = here
-            spelled = units.dictionary.to_pylist()
-            names = [b" ".join(words.get(spelled[u], spelled[u][1:-1]) for u in grid[a, :size])
-                     for a, size, _, _ in rows]
+            for unit, text in others.items():
+                lang, _, word = text[1:-1].partition(b":")
+                words[unit] = bytes.fromhex(lang.decode()).decode(), word
+            named = [[words[u] for u in grid[first, :size].tolist()] for first, size, _, _ in rows]
             yield pa.RecordBatch.from_arrays(
-                [lang.take(pa.array([r[0] for r in rows], pa.int64())).dictionary_decode(),
-                 pa.array(names, pa.binary()), pa.array([r[2] for r in rows], pa.int32()),
-                 pa.array([r[3] for r in rows], pa.int64())], ["lang", "phrase", "shortest", "n"])
+                [pa.array([x[0][0] for x in named], pa.string()),
+                 pa.array([b" ".join(w for _, w in x) for x in named], pa.binary()),
+                 pa.array([r[2] for r in rows], pa.int32()), pa.array([r[3] for r in rows], pa.int64())],
+                ["lang", "phrase", "shortest", "n"])
 
-    ordered = graph.repartitionByRange("lang", "gram").sortWithinPartitions("lang", "gram")
+    ordered = graph.repartitionByRange("gram").sortWithinPartitions("gram")
     return _mapped(ordered, run, "lang string, phrase binary, shortest int, n long")
 
 
@@ -160,8 +179,8 @@ def words_of(phrase: str, size: Column) -> Column:
 def phrase_counts(texts: DataFrame, words: DataFrame, least: int, length: int,
                   coded: int) -> DataFrame:
     """(lang, phrase, size, n): all phrases up to ``length`` words that occur ``least`` times."""
-    often = words.filter(F.col("n") >= least).groupBy("word").agg(F.sum("n").alias("n"))
-    top = [bytes(r["word"]) for r in often.orderBy(F.desc("n"), "word").limit(coded + 1).collect()]
+    often = words.filter(F.col("n") >= least).orderBy(F.desc("n"), "lang", "word").limit(coded + 1)
+    top = [(r["lang"], bytes(r["word"])) for r in often.collect()]
     codes = short_codes(top[:coded])
     found = paths(edges(texts, codes, len(top) <= coded, length), codes, least, length)
     phrase = F.col("phrase").cast("string")
