@@ -66,7 +66,7 @@ def spelled(lang: str, word: bytes) -> bytes:
 
 def short_codes(words: list[tuple[str, bytes]]) -> dict[str, dict[bytes, bytes]]:
     """One character for each word of a language, the shortest in UTF-8 for the first ones."""
-    usable = (c for c in range(0x110000) if c not in b"\t\n." and not 0xD800 <= c < 0xE000)
+    usable = (c for c in range(0x110000) if chr(c) not in "\t\n." and not 0xD800 <= c < 0xE000)
     codes: dict[str, dict[bytes, bytes]] = {}
     for (lang, word), c in zip(words, usable):
         codes.setdefault(lang, {})[word] = chr(c).encode()

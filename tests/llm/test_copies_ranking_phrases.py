@@ -135,6 +135,13 @@ def test_collocations_agree_with_counts_of_all_phrases(spark, coded):
     assert sorted(map(tuple, found.collect())) == plain_collocations(texts, langs, 9, 60)
 
 
+def test_many_words_have_distinct_codes():
+    codes = collocations.short_codes([("en", b"%d" % i) for i in range(70000)])["en"]
+    assert len(set(codes.values())) == 70000 and max(map(len, codes.values())) == 4
+    grid, others = collocations.unit_grid([codes[b"5"] + codes[b"69999"], b".:a.b\t" + codes[b"300"]], 3)
+    assert len(set(grid[:, :2].flat)) == 4 and grid[:, 2].tolist() == [-1, -1] and len(others) == 1
+
+
 def test_words_of_a_long_text_are_counted_across_blocks(spark, monkeypatch):
     text = "one two three four five " * 500
     blocks = collocations.byte_blocks
