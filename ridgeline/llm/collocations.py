@@ -227,5 +227,5 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
         F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("best"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (best.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
-            .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(order).cast("long")).filter(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

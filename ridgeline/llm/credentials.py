@@ -25,7 +25,7 @@ SAMPLE_PATHS = re.compile(r"test|example|sample|mock|fixture|docs?\b", re.I)
 #: Formats of well-known credentials: cloud access keys, code-host and chat tokens, web tokens.
 KNOWN_FORMAT = re.compile(r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])"
                           r"|gh[pousr]_\w{36,}|xox[abprs]-[\w-]{10,}|sk-\w{20,}|AIza[\w-]{35}"
-                          r"|eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)")
+                          r"|(?<![\w-])eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)")
 #: The password in an address such as scheme://user:password@host.
 URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/?#\"<>]+)@")
 #: A name and the value it gets, quoted or up to white space or the next name of a list.

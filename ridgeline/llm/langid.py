@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,6 @@ from ridgeline.llm.batches import append_columns, written
 #: N-grams of one to three characters are hashed to this many features.
 FEATURES = 1 << 15
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -90,7 +88,7 @@ class LanguageModel:
         return x @ self.weights[at]
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not self.languages or not text or not LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         p = _softmax(self.scores(text) / self.temperature)
         best = int(np.argmax(p))

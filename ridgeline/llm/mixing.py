@@ -35,7 +35,7 @@ def source_targets(sources: DataFrame, total: Column, most: float) -> DataFrame:
 
 def draw_mixture(docs: DataFrame, size: Column, weight: Column, share: float = 1.5,
                  most: float = 2.0, shards: int = 16, seed: int = 42, key: str = "doc_id",
-                 source: str = "source") -> DataFrame:
+                 source: str = "source", text: str = "text") -> DataFrame:
     """One row per document with what the mix takes of it.
 
     ``size`` measures a document and ``weight`` is a column over the source's place among
@@ -51,12 +51,14 @@ def draw_mixture(docs: DataFrame, size: Column, weight: Column, share: float = 1
     the order and its children are its halves, so what a child gets of each source is a
     multivariate hypergeometric draw from the node's quotas, and the quotas add up exactly.
     Each shard then shuffles its own documents by ``place``. Everything depends on hashes of
-    keys alone: reruns agree. Documents of a size of 0 are never drawn.
+    keys and texts alone: reruns agree, also where keys repeat or are null. Rows that repeat both
+    are interchangeable. Documents of a size of 0 are never drawn.
     """
     spark = docs.sparkSession
-    h = F.xxhash64(F.lit(seed), F.col("key"))
+    h = F.xxhash64(F.lit(seed), "key", "tie")
     rows = written(spark, docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                                      size.alias("size")), "mixture-sizes") \
+                                      size.alias("size"), F.xxhash64(text).alias("tie")),
+                   "mixture-sizes") \
         .withColumn("block", F.pmod(h, F.lit(BLOCKS)))
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("words"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -85,13 +87,13 @@ def draw_mixture(docs: DataFrame, size: Column, weight: Column, share: float = 1
     plan = b.join(leaves, F.col("s").eqNullSafe(F.col("source")) & (F.col("k") == F.col("block")), "left") \
         .select("s", "k", "ahead", "source_size", "target", "passes", "rest", "leaves")
 
-    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 2), "key"), "key") \
+    inside = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed + 2), "key", "tie"), "key", "tie") \
         .rowsBetween(Window.unboundedPreceding, -1)
     dealt = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     left = F.col("rest") - F.col("ahead") - F.col("inside")
     partial = F.greatest(F.least(left, F.col("size")), F.lit(0))
     draws = F.transform("leaves", lambda x: F.struct(
-        x["shard"].alias("shard"), F.xxhash64(F.lit(seed + 3), "key", x["pass"]).alias("place"),
+        x["shard"].alias("shard"), F.xxhash64(F.lit(seed + 3), "key", "tie", x["pass"]).alias("place"),
         F.when(x["pass"] <= F.col("passes"), F.col("size")).otherwise(partial).alias("taken")))
     return (dealt.join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("k")))
             .select(F.col("key").alias(key), "size", "source_size", "target",

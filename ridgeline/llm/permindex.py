@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -23,11 +25,14 @@ def usable(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -
 
 
 def choose_pivots(vectors: DataFrame, n: int) -> np.ndarray:
-    """Up to ``n`` different vectors, those with the smallest hashes of a sample of 8 × n rows."""
+    """Up to ``n`` different vectors of the commonest length among the 8 × n rows with the
+    smallest hashes."""
     rows = vectors.orderBy(F.xxhash64("id"), "id").limit(8 * n).select("v").collect()
     distinct = list(dict.fromkeys(tuple(r[0]) for r in rows))
-    width = len(distinct[0]) if distinct else 0
-    return np.array([v for v in distinct if len(v) == width][:n]).reshape(-1, width)
+    if not distinct:
+        return np.zeros((0, 0))
+    width = Counter(len(r[0]) for r in rows).most_common(1)[0][0]
+    return np.array([v for v in distinct if len(v) == width][:n])
 
 
 def permutations(x: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:

@@ -20,7 +20,8 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.batches import slices, written
@@ -72,10 +73,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """All runs: text number, first start, number of starts, smallest hash, content hash and
+    """All runs: text number, first start, number of starts, smallest hash, XXH3 of the bytes and
     whether the smallest hash occurs more than once, as it does where a run repeats itself."""
     sizes = np.array([len(t) for t in texts], np.int64)
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     ends = np.cumsum(sizes)
     at = np.arange(max(len(data) - LENGTH + 1, 0))
     text = np.repeat(np.arange(len(texts)), sizes)[:len(at)]
@@ -93,8 +95,8 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     fresh = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1)
                                  | (text[at[1:]] != text[at[:-1]])])
     first, last = at[fresh], at[np.r_[fresh[1:] - 1, len(at) - 1]]
-    content = _mixed((prefix[last + LENGTH] - prefix[first]) * inverse[first]) \
-        ^ _mixed((last - first).astype(np.uint64))
+    cuts = zip(first.tolist(), (last + LENGTH).tolist())
+    content = np.array([xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in cuts], np.uint64)
     several = np.minimum.reduceat(up & low, fresh) != np.maximum.reduceat(low - (down & low), fresh)
     owner = text[first]
     return (owner, first - (ends - sizes)[owner], last - first + 1, least[fresh].view(np.int64),
@@ -198,7 +200,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeat = (docs[own] != docs[own[again]]) | (ties[own] != ties[own[again]]) | (start != start[again])
             keep = repeat | (again == np.arange(len(own)))
             cols = [docs[own], ties[own], start, n, least, content, several, repeat]
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(),
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_(),
                      pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c[keep], k) for c, k in zip(cols, kinds)],
                                              ["doc", "tie", "start", "n", "least", "content", "several",
@@ -219,7 +221,7 @@ def _sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cols = [[rows[r][1] for r, _, _ in found], [rows[r][2] for r, _, _ in found],
                 [rows[r][3] + a for r, a, _ in found], [rows[r][3] + b for r, _, b in found]]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(cols, [pa.int64(), pa.int32(), pa.int32(), pa.int32()])],
+            [pa.array(c, k) for c, k in zip(cols, [pa.int64(), pa.int64(), pa.int32(), pa.int32()])],
             ["doc", "tie", "start", "end"])
 
     for batch in batches:
@@ -232,25 +234,48 @@ def _sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield spans(held)
 
 
-def _spread_spans(runs_of_text: DataFrame) -> DataFrame:
-    """Spans of texts that repeat in runs of text, string by string and over all tasks.
+def _first_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of a batch of runs at its first place, with a 128-bit hash of it.
 
-    The earliest place of each string is a minimum that every task prepares for its own rows.
+    What repeats within the batch is a span with an end and needs no other task.
     """
-    def string(i: Column) -> Column:
-        return F.substring(F.col("bytes"), i + 1, F.lit(LENGTH))
-
-    hashed = F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(
-        i.alias("i"), F.xxhash64(string(i)).alias("h"), F.hash(string(i)).alias("g")))
-    each = runs_of_text.select("doc", "tie", "start", F.explode(hashed).alias("x")).select(
-        F.struct("doc", "tie", (F.col("start") + F.col("x.i")).alias("at")).alias("place"), "x.h", "x.g")
-    first = each.groupBy("h", "g").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
+    for batch in batches:
+        for part in slices(batch):
+            seen: set[bytes] = set()
+            out: list[tuple] = []
+            rows = zip(*(part.column(c).to_pylist() for c in ("doc", "tie", "start", "n", "bytes")))
+            for doc, tie, start, n, text in sorted(rows):
+                end = -2  # the last start of the span that may go on
+                for i in range(n):
+                    h = xxhash.xxh3_128_digest(text[i:i + LENGTH])
+                    if h not in seen:
+                        seen.add(h)
+                        out.append((doc, tie, start + i, None, h))
+                    elif end == i - 1:
+                        out[-1] = (*out[-1][:3], start + i + LENGTH, None)
+                        end = i
+                    else:
+                        out.append((doc, tie, start + i, start + i + LENGTH, None))
+                        end = i
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in out], k) for c, k in enumerate(kinds)],
+                                             ["doc", "tie", "start", "end", "string"])
+
+
+def _spread_spans(spark: SparkSession, runs_of_text: DataFrame) -> DataFrame:
+    """Spans of texts that repeat in runs of text, string by string and over all tasks."""
+    each = written(spark, runs_of_text.mapInArrow(
+        _first_strings, "doc long, tie long, start int, end int, string binary"), "run-strings")
+    place = F.struct("doc", "tie", "start")
+    strings = each.filter("string is not null").select("string", place.alias("place"))
+    first = strings.groupBy("string").agg(F.min("place").alias("first"), F.max("place").alias("last")) \
         .filter(F.col("first") < F.col("last")).drop("last")
     # Strings that start in the same LENGTH bytes touch, so they are one span.
-    return (each.join(first, ["h", "g"]).filter(F.col("place") > F.col("first"))
-            .groupBy("place.doc", "place.tie", F.floor(F.col("place.at") / LENGTH).alias("block"))
-            .agg(F.min("place.at").alias("start"), (F.max("place.at") + LENGTH).cast("int").alias("end"))
-            .drop("block"))
+    later = (strings.join(first, "string").filter(F.col("place") > F.col("first"))
+             .groupBy("place.doc", "place.tie", F.floor(F.col("place.start") / LENGTH).alias("block"))
+             .agg(F.min("place.start").alias("start"), (F.max("place.start") + LENGTH).cast("int").alias("end"))
+             .drop("block"))
+    return later.unionByName(each.filter("string is null").drop("string"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,7 +307,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     earlier: in a document with a smaller key or further ahead in the same one. ``removed``
     has the maximal removed (start, end) spans in bytes and ``kept`` the other bytes, which
     may cut a character. Null texts are empty, null keys come first. Rows that share a key are
-    ordered by a hash of their text; rows that repeat both are one document. Runs that share
+    ordered by a 64-bit hash of their text; rows that repeat both are one document. Runs that share
     a hash and have more than ``spread`` bytes together are not held in one task.
     """
     spark = docs.sparkSession
@@ -290,9 +315,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
     lowest = F.lit(-(1 << 63)).cast("long")
     rows = docs.select(F.coalesce(F.col(key).cast("long"), lowest).alias("doc"),
-                       F.pmod(F.xxhash64(F.col(text)), F.lit(1 << 16)).cast("int").alias("tie"),
+                       F.xxhash64(F.col(text)).alias("tie"),
                        raw.alias("text"))
-    found = rows.mapInArrow(_find_runs, "doc long, tie int, start int, n int, least long, "
+    found = rows.mapInArrow(_find_runs, "doc long, tie long, start int, n int, least long, "
                                         "content long, several boolean, repeat boolean")
     # Settled runs need no partner; their own hash spreads them.
     hashed = found.withColumn("least", F.when(F.col("repeat"), F.xxhash64("doc", "start"))
@@ -318,11 +343,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     .filter(F.col("size") > spread).select("least"), "frequent-runs")
     spread_spans = None
     if not large.isEmpty():
-        often = written(spark, bytes_of(open_runs.join(large, "least", "left_semi")), "spread-runs")
-        spread_spans = _spread_spans(often)
+        often = bytes_of(open_runs.join(large, "least", "left_semi"))
+        spread_spans = _spread_spans(spark, often)
         open_runs = open_runs.join(large, "least", "left_anti")
     sorted_runs = bytes_of(open_runs).repartition("least").sortWithinPartitions("least") \
-        .mapInArrow(_sort_runs, "doc long, tie int, start int, end int")
+        .mapInArrow(_sort_runs, "doc long, tie long, start int, end int")
     settled = marked.filter("earlier").select(
         "doc", "tie", "start", (F.col("start") + F.col("n") + LENGTH - 1).cast("int").alias("end"))
     found = settled.unionByName(sorted_runs)

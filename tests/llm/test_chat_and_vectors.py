@@ -69,3 +69,11 @@ def test_index_recall(spark):
         far[q] = np.inf
         hits += len(set(np.argsort(far)[:10]) & set(own["vec_id"]))
     assert hits / (10 * len(asked)) >= 0.95
+
+
+def test_vectors_of_odd_lengths_and_empty_tables(spark):
+    rows = [(i, [float(i % 7 + 1), float(i)]) for i in range(300)] + [(1000 + i, [1.0] * 5) for i in range(9)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = permindex.nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"), k=3)
+    assert found.count() == 9
+    assert permindex.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0

@@ -4,6 +4,7 @@ import json
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -181,6 +182,46 @@ def test_repeated_substrings_treat_equal_rows_as_one_document(spark):
     assert sorted((r["doc_id"] or 0, len(r["kept"])) for r in rows) == [(0, 300), (5, 0), (5, 0)]
 
 
+def test_unique_texts_stay_where_keys_are_null(spark):
+    r = random.Random(11)
+    texts = ["".join(r.choices("abcdefgh ", k=250)) for _ in range(3000)]
+    rows = substrings.remove_repeats(table(spark, texts, [None] * len(texts)))
+    assert rows.filter(F.size("removed") > 0).count() == 0
+
+
+def test_different_texts_with_one_polynomial_hash_stay(spark):
+    """Polynomial hashes modulo a power of two agree on a Thue-Morse word and its complement."""
+    bits = [bin(i).count("1") % 2 for i in range(1 << 12)]
+    around = "".join(random.Random(3).choices("cdefgh", k=200))
+    texts = [around + "".join("ab"[b ^ flip] for b in bits) + around for flip in (0, 1)]
+    expected = plain_removal(enumerate(texts))
+    for row in substrings.remove_repeats(table(spark, texts)).collect():
+        assert bytes(row["kept"]) == expected[row["doc_id"]][0]
+
+
+def test_draws_agree_between_runs_where_keys_repeat(spark):
+    texts = [" ".join("w" * (i % 9 + 1) for _ in range(i % 13 + 1)) + str(i) for i in range(200)]
+
+    def taken(parts):
+        docs = table(spark, texts, [i % 3 or None for i in range(200)]).repartition(parts)
+        drawn = mixing.draw_mixture(docs, word_count(F.col("text")), F.lit(1.0))
+        return sorted(map(str, drawn.collect()))
+    assert taken(2) == taken(7)
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = table(spark, ["½ ² ①", "ab cd", None])
+    model = langid.fit(docs.withColumn("lang", F.lit("en")))
+    assert {r["doc_id"]: r["lang_pred"] for r in langid.predict(docs, model).collect()} == {0: "und", 1: "en", 2: "und"}
+
+
+def test_repeated_token_starts_are_searched_in_linear_time():
+    text = "-eyJ" * 250_000  # made up: the start of a web token over and over
+    start = time.process_time()
+    assert not credentials.KNOWN_FORMAT.search(text)
+    assert time.process_time() - start < 5
+
+
 def plain_quality(text):
     words = WORD.findall(text or "")
     windows = list(zip(words, words[1:], words[2:]))
