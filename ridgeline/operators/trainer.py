@@ -15,6 +15,7 @@ step close to the cost of scanning the cached input once.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -29,6 +30,8 @@ DRIVER_MERGE_LIMIT = 4_000_000
 # Vectors up to this length are always merged on the driver (tens of thousands of
 # partitions of them stay within a few hundred megabytes).
 SMALL_VECTOR = 200
+# Results of up to this many partitions are merged on the driver without a further stage.
+FEW_PARTITIONS = 8
 
 
 class _Shipped:
@@ -65,15 +68,15 @@ def partition_sum(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
         for pdf in batches:
             if len(pdf):
                 acc += np.asarray(fn(pdf, *extra), dtype=float)
-        yield pd.DataFrame({"g": [acc]})
+        yield pd.DataFrame({"g": [acc.tobytes()]})
 
     try:
-        parts = df.mapInPandas(run, "g array<double>")
+        parts = df.mapInPandas(run, "g binary")
         if size <= SMALL_VECTOR or df.rdd.getNumPartitions() * size <= DRIVER_MERGE_LIMIT:
             # One small vector per partition: merging them on the driver saves a stage.
-            return np.sum([np.asarray(r[0], dtype=float) for r in parts.collect()] or
+            return np.sum([np.frombuffer(r[0]) for r in parts.collect()] or
                           [np.zeros(size)], axis=0)
-        vecs = parts.rdd.map(lambda r: np.asarray(r[0], dtype=float))
+        vecs = parts.rdd.map(lambda r: np.frombuffer(r[0]))
         return vecs.treeReduce(np.add, depth=depth)
     finally:
         shipped.release()
@@ -105,12 +108,13 @@ def stream_results(df: DataFrame, fn: Callable[..., np.ndarray],
         frames = (b for b in batches if len(b))
         first = next(frames, None)
         if first is not None:
-            yield pd.DataFrame({"g": [np.asarray(fn(chain([first], frames), *extra), dtype=float)]})
+            yield pd.DataFrame({"g": [np.asarray(fn(chain([first], frames), *extra), dtype=float).tobytes()]})
 
     try:
-        parts = df.mapInPandas(run, "g array<double>")
-        return parts.rdd.map(lambda r: np.asarray(r[0], dtype=float)).treeReduce(combine,
-                                                                                depth=depth)
+        parts = df.mapInPandas(run, "g binary")
+        if df.rdd.getNumPartitions() <= FEW_PARTITIONS:
+            return reduce(combine, [np.frombuffer(r[0]) for r in parts.collect()])
+        return parts.rdd.map(lambda r: np.frombuffer(r[0])).treeReduce(combine, depth=depth)
     finally:
         shipped.release()
 
