@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators.base import StateModel
 from ridgeline.operators.neighbours import knn
+from ridgeline.operators.profile import text_modes
 from ridgeline.operators.scaling import ColumnScaler
 
 
@@ -23,11 +24,10 @@ class MeanModeModel(StateModel):
 
 
 def fit_mean_mode(df: DataFrame, numeric: list[str], text: list[str]) -> MeanModeModel:
-    """One aggregate: means of non-null numbers, most frequent text (smallest on ties)."""
-    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in numeric],
-                 *[F.mode(F.col(c), True).alias(f"o_{c}") for c in text]).first()
+    """Means of non-null numbers and the most frequent texts (smallest on ties)."""
+    row = df.agg(*[F.avg(c).alias(f"m_{c}") for c in numeric]).first() if numeric else {}
     return MeanModeModel({"means": {c: row[f"m_{c}"] for c in numeric},
-                          "modes": {c: row[f"o_{c}"] for c in text}})
+                          "modes": text_modes(df, text)})
 
 
 def knn_fill_values(prefilled: DataFrame, missing_flags: DataFrame, columns: list[str],

@@ -11,10 +11,14 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridgeline.session import ship_package
+
 
 def _unpivot(row_df: DataFrame, names: list[str], fields: list[str], name_col: str = "column_name"
              ) -> DataFrame:
@@ -58,11 +62,15 @@ def feature_ranges(df: DataFrame, columns: list[str], cat_threshold: int = 10) -
                    *[F.min(c).cast("double").alias(f"mn__{c}") for c in numeric],
                    *[F.max(c).cast("double").alias(f"mx__{c}") for c in numeric]).first()
     # the sketch error is far below the margin, so larger columns cannot be categorical
-    candidates = [c for c in columns if types[c] == "string" or first[f"a__{c}"] <= 4 * cat_threshold + 10]
-    sets = {}
+    candidates = [c for c in numeric if first[f"a__{c}"] <= 4 * cat_threshold + 10]
+    texts = [c for c in columns if types[c] == "string"]
+    sets = {c: [] for c in texts}
+    if texts:
+        found = text_values(df, texts).groupBy("column_name").agg(F.sort_array(F.collect_list("value")))
+        sets |= {r[0]: r[1] for r in found.collect()}
     if candidates:
         srow = df.agg(*[F.array_sort(F.collect_set(F.col(c))).alias(c) for c in candidates]).first()
-        sets = {c: srow[c] for c in candidates}
+        sets |= {c: srow[c] for c in candidates}
     rows = []
     for c in columns:
         is_cat = types[c] == "string" or (c in sets and len(sets[c]) <= cat_threshold)
@@ -117,12 +125,27 @@ def class_balance(df: DataFrame, target: str) -> DataFrame:
             .select(target, F.col("count").cast("long").alias("count"), "pct"))
 
 
+def text_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, n): how often every non-null text occurs, summed before the shuffle."""
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    return (df.select(F.explode(texts).alias("t")).select("t.*").filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+
+
+def text_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """The most frequent text of each column, the smallest by code point on ties."""
+    if not columns:
+        return {}
+    modes = text_values(df, columns).groupBy("column_name").agg(F.min_by("value", F.struct(-F.col("n"), "value")))
+    return {c: None for c in columns} | {r[0]: r[1] for r in modes.collect()}
+
+
 def column_stats(df: DataFrame, numeric: list[str], text: list[str]) -> DataFrame:
     """Mean, sample deviation, min and max of numeric columns; mode of text columns.
 
     The mode is the most frequent non-null value, the smallest by code point on ties.
     """
-    aggs = []
+    aggs, modes = [], text_modes(df, text)
     for c in numeric:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"mean__{c}"), F.stddev_samp(x).alias(f"std__{c}"),
@@ -130,7 +153,7 @@ def column_stats(df: DataFrame, numeric: list[str], text: list[str]) -> DataFram
                  F.lit(None).cast("string").alias(f"mode__{c}")]
     for c in text:
         aggs += [F.lit(None).cast("double").alias(f"{k}__{c}") for k in ("mean", "std", "min", "max")]
-        aggs.append(F.mode(F.col(c), True).alias(f"mode__{c}"))
+        aggs.append(F.lit(modes[c]).cast("string").alias(f"mode__{c}"))
     row = df.agg(*aggs)
     return _unpivot(row, numeric + text, ["mean", "std", "min", "max", "mode"])
 
@@ -273,9 +296,8 @@ def histogram(df: DataFrame, value: str, group: str, bins: int = 20) -> DataFram
 def density_curve(df: DataFrame, columns: list[str], group: str, points: int = 50) -> DataFrame:
     """Gaussian kernel density per (column, group) on a grid over the column's range.
 
-    Bandwidth by Scott's rule from the group's sample deviation. The grid is exploded
-    next to each value and averaged by a partial aggregate, so only
-    columns × groups × points partial sums leave each task.
+    Bandwidth by Scott's rule from the group's sample deviation. Every task adds up the
+    kernels of its values on the grids, so only columns × groups × points sums leave it.
     """
     d = df.filter(F.col(group).isNotNull())
     long = d.select(F.col(group), F.explode(F.array(*[
@@ -288,15 +310,28 @@ def density_curve(df: DataFrame, columns: list[str], group: str, points: int = 5
               .filter((F.col("_n") >= 2) & (F.col("_sd") > 0))
               .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     # columns × groups rows: bounded by the schema and the class count
-    j = long.join(F.broadcast(params), ["column_name", group])
-    g = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index")
-    j = j.select("column_name", group, "v", "_lo", "_hi", "_h", g)
-    x = F.col("_lo") + F.col("grid_index") * (F.col("_hi") - F.col("_lo")) / F.lit(float(points - 1))
-    z = (x - F.col("v")) / F.col("_h")
-    k = F.exp(F.lit(-0.5) * z * z) / (F.lit(2.5066282746310002) * F.col("_h"))
-    return (j.withColumn("x", x).groupBy("column_name", group, "grid_index")
-            .agg(F.first("x").alias("x"), F.avg(k).alias("density"))
-            .select("column_name", group, F.col("grid_index").cast("int"), "x", "density"))
+    grids = [(r["column_name"], r[group], np.linspace(r["_lo"], r["_hi"], points), r["_h"], r["_n"])
+             for r in params.collect()]
+
+    def kernels(frames):
+        sums = np.zeros((len(grids), points))
+        for frame in frames:
+            for i, (c, g, x, h, _) in enumerate(grids):
+                v = frame.loc[frame[group] == g, c].dropna().to_numpy(dtype=float)
+                sums[i] += np.exp(-0.5 * ((x[:, None] - v) / h) ** 2).sum(axis=1)
+        yield pd.DataFrame({"i": np.repeat(np.arange(len(grids)), points), "grid_index": np.tile(np.arange(points), len(grids)),
+                            "total": sums.ravel()})
+
+    ship_package(df.sparkSession)
+    total = d.select(group, *columns).mapInPandas(kernels, "i int, grid_index int, total double") \
+        .groupBy("i", "grid_index").agg(F.sum("total").alias("total"))
+    rows = [(i, c, g, j, float(x[j]), float(n * h * np.sqrt(2 * np.pi)))
+            for i, (c, g, x, h, n) in enumerate(grids) for j in range(points)]
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("column_name", T.StringType()),
+                           df.schema[group], T.StructField("grid_index", T.IntegerType()),
+                           T.StructField("x", T.DoubleType()), T.StructField("scale", T.DoubleType())])
+    return df.sparkSession.createDataFrame(rows, schema).join(total, ["i", "grid_index"]).select(
+        "column_name", group, "grid_index", "x", (F.col("total") / F.col("scale")).alias("density"))
 
 
 def pair_density(df: DataFrame, xcol: str, ycol: str, by: str, bins: int = 30) -> DataFrame:

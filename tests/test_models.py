@@ -95,6 +95,19 @@ def test_tree_predicts_its_training_leaves(spark):
     assert leaves.count() == 200
 
 
+def test_subtrees_grown_in_one_task_equal_those_grown_by_level(spark):
+    rng = np.random.default_rng(8)
+    pdf = pd.DataFrame(rng.normal(size=(400, 3)).round(1), columns=["a", "b", "c"])
+    pdf["id"], pdf["w"] = np.arange(400), rng.integers(1, 4, 400).astype(float)
+    pdf["y"] = ((pdf.a * pdf.b > 0) ^ (rng.random(400) < 0.1)).astype(float)
+    df = spark.createDataFrame(pdf)
+    (one, a), (both, b), (levels, c) = (trees.grow(df, ["a", "b", "c"], "y", [0.0, 1.0], weight="w", max_depth=4,
+                                                   local_rows=n) for n in (10 ** 6, 150, 0))
+    assert one[0] == both[0] == levels[0] and len(one[0]["nodes"]) > 4
+    assert sorted(a.collect()) == sorted(b.collect()) == sorted(c.collect())
+    assert {r["leaf"] for r in a.collect()} == set(one[0]["leaves"])
+
+
 def test_price_model_round_trip(spark, data_dir):
     """A saved price model gives the same prices after loading."""
     import os
