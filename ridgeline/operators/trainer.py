@@ -85,10 +85,10 @@ def partition_sum(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
 def partition_results(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
                       combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
                       depth: int = 2, payload=None) -> np.ndarray:
-    """Like :func:`partition_sum` but merged with an associative ``combine``; ``fn``
-    sees the whole partition at once."""
+    """Like :func:`partition_sum` but merged with an associative ``combine``, within a
+    partition as well as between them: a task holds one Arrow batch at a time."""
     def whole(frames: Iterator[pd.DataFrame], *extra) -> np.ndarray:
-        return fn(pd.concat(list(frames), ignore_index=True), *extra)
+        return reduce(combine, (np.asarray(fn(f, *extra), dtype=float) for f in frames))
 
     return stream_results(df, whole, combine, depth, payload)
 
@@ -96,9 +96,8 @@ def partition_results(df: DataFrame, fn: Callable[..., np.ndarray], size: int,
 def stream_results(df: DataFrame, fn: Callable[..., np.ndarray],
                    combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
                    depth: int = 2, payload=None) -> np.ndarray:
-    """Like :func:`partition_results`, but ``fn`` gets an iterator over the partition's Arrow
-    batches, so that a partition may be larger than memory (used for local training that
-    is then averaged)."""
+    """Like :func:`partition_results`, but ``fn`` gets an iterator over all Arrow batches of the
+    partition (used for local training that is then averaged)."""
     ship_package(df.sparkSession)
     shipped = _Shipped(df, payload)
     bc = shipped.bc
