@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.functions.random import uniform
 from ridgeline.llm.batches import written
+from ridgeline.operators.ordering import rank_by_uniform
 
 #: Every source's documents are dealt to this many blocks, whatever their number.
 BLOCKS = 1000
@@ -78,10 +80,11 @@ def draw_mixture(docs: DataFrame, size: Column, weight: Column, share: float = 1
     taken = b.select("source", "block", F.explode(F.sequence(F.lit(1).cast("long"), F.col("passes") + 1))
                      .alias("pass"), "passes", last.alias("last")) \
         .filter(F.col("pass") <= F.col("passes") + F.col("last"))
-    order = Window.orderBy(F.xxhash64(F.lit(seed + 1), "source", "block", "pass"), "source", "block",
-                           "pass")
-    leaf = F.floor((F.row_number().over(order) - 1) * shards / F.count(F.lit(1)).over(Window.partitionBy()))
-    leaves = (taken.withColumn("shard", leaf.cast("int")).groupBy("source", "block")
+    drawn = rank_by_uniform(taken.withColumns({"u": uniform(seed, "shards", "source", "block", "pass"),
+                                               "tie": F.struct("source", "block", "pass")}),
+                            "u", "tie", out="order", with_group_size="all")
+    leaf = F.floor(F.col("order") * shards / F.col("all"))
+    leaves = (drawn.withColumn("shard", leaf.cast("int")).groupBy("source", "block")
               .agg(F.array_sort(F.collect_list(F.struct("pass", "shard"))).alias("leaves")))
     b = b.withColumnsRenamed({"source": "s", "block": "k"})
     plan = b.join(leaves, F.col("s").eqNullSafe(F.col("source")) & (F.col("k") == F.col("block")), "left") \

@@ -28,7 +28,7 @@ from ridgeline.llm.batches import slices, written
 from ridgeline.session import ship_package
 
 LENGTH = 100
-GRAM = 36
+GRAM = 28
 SLICE_BYTES = 2_000_000
 #: Bytes of runs that are sorted together; the runs of one hash are never split.
 SORT_BYTES = 500_000
@@ -314,8 +314,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ship_package(spark)
     raw = F.coalesce(F.col(text), F.lit("")).cast("binary")
     lowest = F.lit(-(1 << 63)).cast("long")
+    # Where no key repeats there is nothing to tell apart, and nothing to shuffle for it.
+    repeated = not docs.groupBy(key).count().filter("count > 1").isEmpty()
     rows = docs.select(F.coalesce(F.col(key).cast("long"), lowest).alias("doc"),
-                       F.xxhash64(F.col(text)).alias("tie"),
+                       (F.xxhash64(F.col(text)) if repeated else F.lit(0).cast("long")).alias("tie"),
                        raw.alias("text"))
     found = rows.mapInArrow(_find_runs, "doc long, tie long, start int, n int, least long, "
                                         "content long, several boolean, repeat boolean")
