@@ -263,11 +263,12 @@ def softmax_gd(df: DataFrame, features: list[str], label: str, scaling: str = "z
                                   "best_epoch": best_epoch})
 
 
-def lda_fit(df: DataFrame, features: list[str], label: str) -> LinearClassifierModel:
+def lda_fit(df: DataFrame, features: list[str], label: str, shrink: float = 0.0) -> LinearClassifierModel:
     """Linear discriminant analysis: class priors and means, pooled covariance over n − K.
 
     One grouped moment aggregate per class; the d×d solve happens on the driver. Scores
     xᵀΣ⁻¹μ_k − ½μ_kᵀΣ⁻¹μ_k + ln π_k are linear, so the model is a linear classifier.
+    ``shrink`` from 0 to 1 takes the covariances between features towards 0.
     """
     rows = lin.moments(df.filter(F.col(label).isNotNull()), features, by=[label]).collect()
     ms = sorted(((r[label], lin.Moments.from_row(r, features)) for r in rows), key=lambda t: t[0])
@@ -281,6 +282,7 @@ def lda_fit(df: DataFrame, features: list[str], label: str) -> LinearClassifierM
         S += m.M[1:, 1:] - m.n * np.outer(mu, mu)
         mus.append(mu)
     sigma = S / max(n - K, 1)
+    sigma = (1 - shrink) * sigma + shrink * np.diag(np.diag(sigma))
     inv = np.linalg.pinv(sigma)
     W, b = [], []
     for (_, m), mu in zip(ms, mus):
