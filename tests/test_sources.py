@@ -5,9 +5,11 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from ridgeline.operators.cleaning import cast_int
 from ridgeline.sources.tables import read_wide_vectors
+from ridgeline.sources.vectors import read_labeled_vectors
 
 
 def test_wide_csv_round_trip(spark):
@@ -29,3 +31,23 @@ def test_cast_int_truncates_and_skips_absent(spark):
     df = spark.createDataFrame([(1.9, -1.9, None)], "a double, b double, c double")
     r = cast_int(df, ["a", "b", "c", "missing"]).first()
     assert (r.a, r.b, r.c) == (1, -1, None)
+
+
+def test_vectors_keep_their_place_over_several_files(spark, tmp_path):
+    values = np.arange(70, dtype="float32").reshape(35, 2) / 4
+    marks = np.arange(35) % 7
+    for name in ("csv", "images", "labels"):
+        (tmp_path / name).mkdir()
+    for part, rows in enumerate(np.split(np.arange(35), [20, 23])):
+        pd.DataFrame({f"mark{part}": marks[rows], "a": values[rows, 0], f"b{part}": values[rows, 1]}).to_csv(
+            tmp_path / "csv" / f"{part}.csv", index=False)
+        np.save(tmp_path / "images" / f"{part}.npy", values[rows])
+        np.save(tmp_path / "labels" / f"{part}.npy", marks[rows])
+    folders = [str(tmp_path / name) for name in ("csv", "images", "labels")]
+    for _, got in read_labeled_vectors(spark, *folders).toPandas().groupby("source"):
+        got = got.sort_values("position")
+        assert got.position.tolist() == list(range(35)) and got.label.tolist() == marks.tolist()
+        assert (np.stack(got.pixels) == values).all()
+    np.save(tmp_path / "labels" / "2.npy", marks[:3])
+    with pytest.raises(ValueError, match="differ in length"):
+        read_labeled_vectors(spark, *folders)
