@@ -319,8 +319,8 @@ def density_curve(df: DataFrame, columns: list[str], group: str, points: int = 5
             for i, (c, g, x, h, _) in enumerate(grids):
                 v = frame.loc[frame[group] == g, c].dropna().to_numpy(dtype=float)
                 sums[i] += np.exp(-0.5 * ((x[:, None] - v) / h) ** 2).sum(axis=1)
-        yield pd.DataFrame({"i": np.repeat(np.arange(len(grids)), points), "grid_index": np.tile(np.arange(points), len(grids)),
-                            "total": sums.ravel()})
+        i, at = np.indices(sums.shape)
+        yield pd.DataFrame({"i": i.ravel(), "grid_index": at.ravel(), "total": sums.ravel()})
 
     ship_package(df.sparkSession)
     total = d.select(group, *columns).mapInPandas(kernels, "i int, grid_index int, total double") \
