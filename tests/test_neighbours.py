@@ -1,5 +1,7 @@
 """Blocked k-nearest neighbours against a brute-force search, ties included."""
 
+import os
+
 import numpy as np
 import pandas as pd
 
@@ -35,3 +37,30 @@ def test_a_column_without_values_does_not_stop_the_other_fills(spark):
     fills = knn_fill_values(df.fillna({"b": 8.0}), missing_flags(df, ["a", "b", "c"]),
                             ["a", "b", "c"], k=2).collect()
     assert [(r["id"], r["column_name"]) for r in fills] == [(3, "b")]
+
+
+def test_search_in_cells_finds_all_neighbours(spark):
+    rng = np.random.default_rng(4)
+    X = np.vstack([rng.normal(size=(1500, 5)), np.tile([[0.3, 0.0, 0.0, 0.0, 1.0]], (300, 1))])
+    X[:900, 1] = 0.0
+    df = spark.createDataFrame(pd.DataFrame(X, columns=list("abcde")).assign(id=np.arange(1800)[::-1])).repartition(3)
+    got = knn(df, df, "id", list("abcde"), 5, block_rows=200).orderBy("query_id", "nn_rank").toPandas()
+    X = X[::-1]
+    for q in range(1800):
+        D = np.sqrt(((X - X[q]) ** 2).sum(axis=1))
+        D[q] = np.inf
+        assert got.ref_id[5 * q:5 * q + 5].tolist() == np.lexsort((np.arange(1800), D))[:5].tolist()
+
+
+def test_search_writes_few_copies_of_its_rows(spark):
+    def on_disk():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {f.path: f.stat().st_size for top in folders for d, _, _ in os.walk(top.getPath()) for f in os.scandir(d)
+                if f.is_file()}
+
+    df = spark.range(60_000).selectExpr("id", "rand(1) AS a", "rand(2) AS b").persist()
+    df.count()
+    before = on_disk()
+    assert knn(df, df, "id", ["a", "b"], 3).count() == 180_000
+    written = sum(size for path, size in on_disk().items() if path not in before)
+    assert written < 60_000 * 24 * 20
