@@ -9,7 +9,7 @@ import pytest
 
 from ridgeline.operators.cleaning import cast_int
 from ridgeline.sources.tables import read_wide_vectors
-from ridgeline.sources.vectors import read_labeled_vectors
+from ridgeline.sources.vectors import read_csv_vectors, read_labeled_vectors
 
 
 def test_wide_csv_round_trip(spark):
@@ -51,3 +51,11 @@ def test_vectors_keep_their_place_over_several_files(spark, tmp_path):
     np.save(tmp_path / "labels" / "2.npy", marks[:3])
     with pytest.raises(ValueError, match="differ in length"):
         read_labeled_vectors(spark, *folders)
+
+
+def test_vectors_are_not_broadcast_to_find_their_places(spark, tmp_path, capsys):
+    header = ",".join(["label", *[f"p{i}" for i in range(200)]])
+    (tmp_path / "a.csv").write_text("\n".join([header, *[",".join([str(i)] + ["0.5"] * 200) for i in range(20)]]))
+    read_csv_vectors(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "BuildRight" in plan and "BuildLeft" not in plan
