@@ -443,12 +443,13 @@ def dbscan(pts: DataFrame, eps: float, min_samples: int, key: str = "id", x: str
 
 def silhouette_sums(anchors: DataFrame, points: DataFrame, key: str = "id",
                     cols: tuple[str, str] = ("x", "y"), label: str = "cluster",
-                    block_rows: int = 4096) -> DataFrame:
+                    block_rows: int = 100_000) -> DataFrame:
     """(id, cluster, dist_sum, n): for every anchor, the summed distance to the members
     of each cluster, from blocked distance computations that emit one row per (anchor,
-    cluster) and block, never the pairs."""
-    na, npnt = anchors.count(), points.count()
-    ab, pb = max(1, math.ceil(na / block_rows)), max(1, math.ceil(npnt / block_rows))
+    cluster) and block, never the pairs. Every row is copied once per block of the other
+    side, so blocks are large; smaller inputs get up to eight blocks, to occupy all tasks."""
+    ab, pb = (max(1, math.ceil(n / block_rows), min(8, math.ceil(n / 4096)))
+              for n in (anchors.count(), points.count()))
     vec = [F.col(c).cast("double").alias(c) for c in cols]
     a = (anchors.select(F.col(key).alias("_id"), *vec)
          .withColumn("_ab", F.floor(uniform(11, "sil:a", "_id") * ab).cast("int"))
@@ -470,16 +471,16 @@ def silhouette_sums(anchors: DataFrame, points: DataFrame, key: str = "id",
         lab = pp["_c"].to_numpy()
         labs, inv = np.unique(lab, return_inverse=True)
         cnt = np.bincount(inv, minlength=len(labs))
-        member = np.zeros((len(P), len(labs)))
-        member[np.arange(len(P)), inv] = 1.0
         ids, cs, ss, ns = [], [], [], []
         for s0 in range(0, len(A), 512):
-            D = np.sqrt(((A[s0:s0 + 512, None, :] - P[None, :, :]) ** 2).sum(-1))
-            S = D @ member
+            S = np.zeros((len(A[s0:s0 + 512]), len(labs)))
+            for p0 in range(0, len(P), 4096):
+                D = sum((a[:, None] - b) ** 2 for a, b in zip(A[s0:s0 + 512].T, P[p0:p0 + 4096].T))
+                S += np.sqrt(D, out=D) @ (inv[p0:p0 + 4096, None] == np.arange(len(labs))).astype(float)
             ids.append(np.repeat(ap["_id"].to_numpy()[s0:s0 + 512], len(labs)))
-            cs.append(np.tile(labs, len(D)))
+            cs.append(np.tile(labs, len(S)))
             ss.append(S.ravel())
-            ns.append(np.tile(cnt, len(D)))
+            ns.append(np.tile(cnt, len(S)))
         return pd.DataFrame({"id": np.concatenate(ids).astype("int64"),
                              "cluster": np.concatenate(cs).astype("int32"),
                              "dist_sum": np.concatenate(ss),

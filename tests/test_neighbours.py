@@ -6,6 +6,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 
+from ridgeline.operators.cluster import silhouette_sums
 from ridgeline.operators.impute import knn_fill_values, missing_flags
 from ridgeline.operators.neighbours import any_within, knn, within
 
@@ -53,17 +54,19 @@ def test_search_in_cells_finds_all_neighbours(spark):
         assert got.ref_id[5 * q:5 * q + 5].tolist() == np.lexsort((np.arange(1800), D))[:5].tolist()
 
 
-def test_search_writes_few_copies_of_its_rows(spark):
-    def on_disk():
-        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
-        return {f.path: f.stat().st_size for top in folders for d, _, _ in os.walk(top.getPath()) for f in os.scandir(d)
-                if f.is_file()}
+def _on_disk(spark):
+    """Size of each shuffle file."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {f.path: f.stat().st_size for top in folders for d, _, _ in os.walk(top.getPath()) for f in os.scandir(d)
+            if f.is_file()}
+
 
+def test_search_writes_few_copies_of_its_rows(spark):
     df = spark.range(60_000).selectExpr("id", "rand(1) AS a", "rand(2) AS b").persist()
     df.count()
-    before = on_disk()
+    before = _on_disk(spark)
     assert knn(df, df, "id", ["a", "b"], 3).count() == 180_000
-    written = sum(size for path, size in on_disk().items() if path not in before)
+    written = sum(size for path, size in _on_disk(spark).items() if path not in before)
     assert written < 60_000 * 24 * 20
 
 
@@ -84,3 +87,12 @@ def test_groups_touch_if_one_pair_lies_within_the_radius():
     Q = np.array([[0.0, 0.0], [1.0, 1.0]])
     assert any_within(Q, np.array([[5.0, 5.0], [1.5, 1.0]]), 0.5)
     assert not any_within(Q, np.array([[5.0, 5.0], [1.4, 1.4]]), 0.5)
+
+
+def test_distance_sums_write_few_copies_of_their_rows(spark):
+    df = spark.range(60_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y", "int(id % 2) AS cluster").persist()
+    df.count()
+    before = _on_disk(spark)
+    assert silhouette_sums(df, df).count() == 120_000
+    written = sum(size for path, size in _on_disk(spark).items() if path not in before)
+    assert written < 60_000 * 24 * 25
