@@ -8,7 +8,7 @@ import pandas as pd
 
 from ridgeline.operators.cluster import silhouette_sums
 from ridgeline.operators.impute import knn_fill_values, missing_flags
-from ridgeline.operators.neighbours import any_within, knn, within
+from ridgeline.operators.neighbours import _nearest, any_within, knn, within
 
 
 def test_knn_matches_brute_force(spark):
@@ -54,6 +54,16 @@ def test_search_in_cells_finds_all_neighbours(spark):
         assert got.ref_id[5 * q:5 * q + 5].tolist() == np.lexsort((np.arange(1800), D))[:5].tolist()
 
 
+def test_a_query_is_compared_with_few_references(monkeypatch):
+    rng = np.random.default_rng(5)
+    X = 0.7 * rng.normal(size=(20_000, 1)) * (np.arange(12) < 9) + 0.7 * rng.normal(size=(20_000, 12))
+    ids, product, compared = np.arange(len(X)), np.matmul, []
+    monkeypatch.setattr(np, "matmul", lambda a, b, out: compared.append(out.size) or product(a, b, out=out))
+    found = _nearest(X, ids, np.full(len(X), np.inf), X, ids, 5, True)
+    assert len(found[0]) == 5 * len(X)
+    assert sum(compared) < 0.53 * len(X) ** 2
+
+
 def _on_disk(spark):
     """Size of each shuffle file."""
     folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
