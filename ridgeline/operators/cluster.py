@@ -9,7 +9,7 @@ a hash of (seed, run, id), so the chosen rows do not depend on partitioning.
 Neighbourhoods use a grid of cells of side ε: each cell's points meet those of the 3×3
 cells around it in one block, where NumPy tests the exact distances and only per-point
 results leave the task. DBSCAN clusters are connected components of the core graph: cores that
-share a cell of side ε/√2 are necessarily within ε of each other, so components are
+share a cell with a diagonal below ε are necessarily within ε of each other, so components are
 found over those cells and their distinct links, by star contractions with
 the lineage cut every round. Silhouettes are blocked all-pairs distance sums,
 aggregated per (point, cluster) inside each block so that pairs are never materialised.
@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.random import uniform
@@ -374,53 +374,101 @@ def radius_counts(pts: DataFrame, eps: float, key: str = "id", x: str = "x", y:
     return q.cogroup(r).applyInPandas(count, f"{key} long, n_within long")
 
 
+def _core_points(pts: DataFrame, eps: float, min_samples: int, key: str, x: str, y: str,
+                 block_rows: int) -> DataFrame:
+    """Rows of ``pts`` with at least ``min_samples`` points within ``eps``.
+
+    ``cell`` names squares whose points all lie within ``eps`` of each other. Points of a
+    square with enough of them are cores without a test; the few others are taken to the
+    points around them, which stay in one place.
+    """
+    square = Window.partitionBy("cell")
+    sized = pts.withColumn("_n", F.count(F.lit(1)).over(square))
+    if eps <= 0:
+        return sized.filter(F.col("_n") >= min_samples).drop("_n")
+    few = sized.filter(F.col("_n") < min_samples).select(key, x, y)
+    held, asked = neighbourhood_blocks(pts.select(key, x, y), few, x, y, eps, block_rows)
+
+    def count(rp: pd.DataFrame, qp: pd.DataFrame) -> pd.DataFrame:
+        n = np.zeros(len(qp), dtype=np.int64)
+        for s0, _, hit in within(qp[[x, y]].to_numpy(float), rp[[x, y]].to_numpy(float), eps):
+            n[s0:s0 + len(hit)] += np.count_nonzero(hit, axis=1)
+        return pd.DataFrame({key: qp[key].to_numpy(np.int64), "n": n})
+
+    counts = held.cogroup(asked).applyInPandas(count, f"{key} long, n long").groupBy(key).agg(F.sum("n").alias("_m"))
+    return (sized.join(counts, key, "left").filter(F.greatest("_n", F.coalesce("_m", F.lit(0))) >= min_samples)
+            .drop("_n", "_m"))
+
+
+def _cell_components(cores: DataFrame, eps: float, x: str, y: str) -> DataFrame:
+    """(cell, comp) for the squares of ``cores``, linked where a core pair lies within ``eps``.
+
+    The outermost cores of two squares mostly show the link. All cores are compared only for
+    squares that these links leave apart.
+    """
+    sides = [F.col(x), F.col(y), F.col(x) + F.col(y), F.col(x) - F.col(y)]
+    at = F.struct(F.col(x).alias("x"), F.col(y).alias("y"))
+    squares = cores.groupBy("cell", "cx", "cy").agg(
+        F.array(*[f(at, side) for side in sides for f in (F.min_by, F.max_by)]).alias("edge")).persist()
+    steps = F.array(*[F.struct(F.lit(i).alias("x"), F.lit(j).alias("y"))
+                      for i in range(3) for j in range(-2, 3) if (i, j) > (0, 0)])
+    other = squares.select(F.col("cell").alias("dst"), "cx", "cy", F.col("edge").alias("far"))
+    pairs = (squares.withColumn("_s", F.explode(steps))
+             .select(F.col("cell").alias("src"), "edge", (F.col("cx") + F.col("_s.x")).alias("cx"),
+                     (F.col("cy") + F.col("_s.y")).alias("cy")).join(other, ["cx", "cy"])
+             .select("src", "dst", F.exists("edge", lambda p: F.exists("far", lambda q: F.sqrt(
+                 (p["x"] - q["x"]) * (p["x"] - q["x"]) + (p["y"] - q["y"]) * (p["y"] - q["y"])) <= eps)).alias("near"))
+             .persist())
+    nodes = squares.select(F.col("cell").alias("node"))
+    comp = connected_components(nodes, pairs.filter("near")).persist()
+    apart = (pairs.filter("not near").join(comp.select(F.col("node").alias("src"), F.col("comp").alias("_a")), "src")
+             .join(comp.select(F.col("node").alias("dst"), F.col("comp").alias("_b")), "dst")
+             .filter("_a != _b").select("src", "dst", "_a", "_b"))
+
+    def link(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        found = len(qp) and len(rp) and any_within(qp[[x, y]].to_numpy(float), rp[[x, y]].to_numpy(float), eps)
+        return qp[["_a", "_b"]].head(1 if found else 0)
+
+    # Fresh column identities, so that the two sides are independent inputs to the cogroup.
+    one, two = (apart.join(cores.select(F.col("cell").alias(end), x, y), end)
+                .select(*[F.col(c).alias(c) for c in ("src", "dst", "_a", "_b", x, y)])
+                .groupBy("src", "dst") for end in ("src", "dst"))
+    links = one.cogroup(two).applyInPandas(link, "_a string, _b string").toDF("src", "dst")
+    joined = connected_components(comp.select(F.col("comp").alias("node")).distinct(), links)
+    return comp.join(joined.select(F.col("node").alias("comp"), F.col("comp").alias("_c")), "comp") \
+        .select(F.col("node").alias("cell"), F.col("_c").alias("comp"))
+
+
 def dbscan(pts: DataFrame, eps: float, min_samples: int, key: str = "id", x: str = "x",
-           y: str = "y", block_rows: int = 4096) -> DataFrame:
+           y: str = "y", block_rows: int = 65_536) -> DataFrame:
     """(id, cluster, is_core): clusters numbered by their smallest core id; a border
     point takes the lowest-numbered adjacent cluster; noise is −1.
 
-    Cores come from neighbour counts. Connectivity is found on fine cells of side ε/√2
-    rather than on points: the cores of one fine cell are all within ε of each other, so
-    each fine cell is internally connected, and two fine cells are linked when any core
-    pair spans them. Blocks emit only those links, so the component search runs over
-    cells and their distinct links, a graph far smaller than the core pairs.
+    Points lie in squares whose diagonal is just below ε. A square with ``min_samples``
+    points holds only cores, and the cores of a square are connected, so exact distances are
+    needed only for points of thinner squares and for squares that may touch. The work
+    grows with the number of points, also where they crowd.
     """
-    deg = radius_counts(pts, eps, key, x, y, block_rows)
-    core = deg.filter(F.col("n_within") >= min_samples).select(key).persist()
-    cores = pts.join(core, key, "left_semi").select(key, x, y).persist()
-    if eps > 0:
-        side = eps / math.sqrt(2.0)
-        fine = F.concat_ws(":", F.floor(F.col(x) / side).cast("string"),
-                           F.floor(F.col(y) / side).cast("string"))
-    else:
-        fine = F.concat_ws(":", F.col(x).cast("string"), F.col(y).cast("string"))
-    core_cells = cores.withColumn("cell", fine).persist()
+    ship_package(pts.sparkSession)
     if eps > 0:
-        q, r = neighbourhood_blocks(core_cells, core_cells, x, y, eps, block_rows)
-
-        def link(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
-            # One pair of cores within ε links two fine cells; the others need no test.
-            cells = [{name: part[[x, y]].to_numpy(float) for name, part in p.groupby("cell")} for p in (qp, rp)]
-            found = [(a, b) for a, Q in cells[0].items() for b, R in cells[1].items()
-                     if a != b and any_within(Q, R, eps)]
-            return pd.DataFrame(found, columns=["src", "dst"], dtype=object)
-
-        links = q.cogroup(r).applyInPandas(link, "src string, dst string").distinct()
+        side = eps / math.sqrt(2.0) * (1 - 1e-9)
+        placed = pts.select(key, x, y, F.floor(F.col(x) / side).alias("cx"), F.floor(F.col(y) / side).alias("cy"))
+        placed = placed.withColumn("cell", F.concat_ws(":", "cx", "cy"))
     else:
-        links = core_cells.sparkSession.createDataFrame([], "src string, dst string")
-    cell_comp = connected_components(core_cells.select(F.col("cell").alias("node")).distinct(),
-                                     links)
-    core_comp = core_cells.join(cell_comp.withColumnRenamed("node", "cell"), "cell")
+        placed = pts.select(key, x, y, F.concat_ws(":", F.col(x).cast("string"), F.col(y).cast("string")).alias("cell"))
+    cores = _core_points(placed, eps, min_samples, key, x, y, block_rows).persist()
+    comp = _cell_components(cores, eps, x, y) if eps > 0 else cores.select("cell", F.col("cell").alias("comp")).distinct()
+    core_comp = cores.join(comp, "cell")
     first = core_comp.groupBy("comp").agg(F.min(key).alias("first"))
     # Clusters numbered in order of their smallest core id.
     order = rank_by_value(first, "first", "first", out="cluster") \
         .select("comp", F.col("cluster").cast("int").alias("cluster"))
     core_lab = core_comp.join(order, "comp").select(key, x, y, "cluster").persist()
-    others = pts.join(core, key, "left_anti").select(key, x, y)
     if eps > 0:
-        q, r = neighbourhood_blocks(others, core_lab, x, y, eps, block_rows)
+        others = pts.join(cores, key, "left_anti").select(key, x, y)
+        held, asked = neighbourhood_blocks(core_lab, others, x, y, eps, block_rows)
 
-        def nearest_label(qp: pd.DataFrame, rp: pd.DataFrame) -> pd.DataFrame:
+        def nearest_label(rp: pd.DataFrame, qp: pd.DataFrame) -> pd.DataFrame:
             lab = rp["cluster"].to_numpy(np.int64)
             none = np.iinfo(np.int64).max
             best = np.full(len(qp), none)
@@ -431,7 +479,7 @@ def dbscan(pts: DataFrame, eps: float, min_samples: int, key: str = "id", x: str
             return pd.DataFrame({key: qp[key].to_numpy(np.int64)[keep],
                                  "_b": best[keep].astype(np.int32)})
 
-        border = (q.cogroup(r).applyInPandas(nearest_label, f"{key} long, _b int")
+        border = (held.cogroup(asked).applyInPandas(nearest_label, f"{key} long, _b int")
                   .groupBy(key).agg(F.min("_b").alias("_b")))
     else:
         border = core_lab.limit(0).select(key, F.col("cluster").alias("_b"))

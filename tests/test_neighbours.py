@@ -6,7 +6,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 
-from ridgeline.operators.cluster import silhouette_sums
+from ridgeline.operators.cluster import dbscan, silhouette_sums
 from ridgeline.operators.impute import knn_fill_values, missing_flags
 from ridgeline.operators.neighbours import _nearest, any_within, knn, within
 
@@ -106,3 +106,12 @@ def test_distance_sums_write_few_copies_of_their_rows(spark):
     assert silhouette_sums(df, df).count() == 120_000
     written = sum(size for path, size in _on_disk(spark).items() if path not in before)
     assert written < 60_000 * 24 * 25
+
+
+def test_clustering_writes_few_copies_of_crowded_points(spark):
+    df = spark.range(60_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y").persist()
+    df.count()
+    before = _on_disk(spark)
+    assert dbscan(df, 0.5, 30).filter("cluster = 0 AND is_core").count() == 60_000
+    written = sum(size for path, size in _on_disk(spark).items() if path not in before)
+    assert written < 60_000 * 24 * 12
