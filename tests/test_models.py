@@ -41,6 +41,20 @@ def test_softmax_probabilities_sum_to_one(spark):
     assert (out.pred == pdf.k).mean() > 0.7
 
 
+def test_penalties_fitted_together_equal_single_fits(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 2))
+    y = (x[:, 0] + rng.normal(size=400) > 0.5).astype(float)
+    df = spark.createDataFrame([(float(a), float(b), float(c)) for (a, b), c in zip(x, y)], "a double, b double, y double")
+    penalties = [0.0, 1.0, 50.0]
+    together = classifiers.logistic_fits(df, ["a", "b"], "y", penalties)
+    for penalty, model in zip(penalties, together):
+        single = classifiers.logistic_fit(df, ["a", "b"], "y", l2=penalty)
+        np.testing.assert_allclose(model.fitted["W"], single.fitted["W"], atol=1e-9)
+        np.testing.assert_allclose(model.fitted["b"], single.fitted["b"], atol=1e-9)
+    assert abs(together[2].fitted["W"][0][0]) < abs(together[0].fitted["W"][0][0])
+
+
 def test_lda_matches_numpy(spark):
     df, pdf = _binary(spark)
     m = classifiers.lda_fit(df, ["a", "b", "c"], "y").fitted

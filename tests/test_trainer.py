@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ridgeline.operators.trainer import partition_results, partition_sum
+from ridgeline.operators.trainer import cached_matrices, matrix_sum, packed, partition_results, partition_sum
 
 
 def test_partition_sum_is_layout_free(spark):
@@ -25,3 +25,14 @@ def test_payload_and_tree_merge(spark):
     mx = partition_results(df, lambda p, v: v + len(p), 300, np.maximum, payload=w)
     largest = max(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
     assert np.allclose(mx, w + largest)
+
+
+def test_passes_start_no_task_for_nearly_empty_partitions(spark):
+    df = spark.range(1000).selectExpr("cast(id as double) a", "cast(id % 3 as int) b").repartition(150).persist()
+    few = spark.sparkContext.defaultParallelism
+    assert packed(df).rdd.getNumPartitions() <= few
+    cached, rows = cached_matrices(df)
+    assert rows.getNumPartitions() <= few
+    assert matrix_sum(rows, lambda m: m.sum(axis=0), 2).tolist() == [499500.0, 999.0]
+    cached.unpersist()
+    df.unpersist()
