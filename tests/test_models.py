@@ -122,6 +122,16 @@ def test_subtrees_grown_in_one_task_equal_those_grown_by_level(spark):
     assert {r["leaf"] for r in a.collect()} == set(one[0]["leaves"])
 
 
+def test_a_tree_cut_back_equals_one_grown_less_deep(spark):
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame(rng.normal(size=(300, 2)).round(1), columns=["a", "b"]).assign(id=np.arange(300))
+    pdf["y"] = ((pdf.a * pdf.b > 0) ^ (rng.random(300) < 0.1)).astype(float)
+    df = spark.createDataFrame(pdf)
+    (deep, _), (flat, _) = (trees.grow(df, ["a", "b"], "y", [0.0, 1.0], max_depth=n, local_rows=150) for n in (5, 2))
+    assert len(deep[0]["nodes"]) > len(flat[0]["nodes"]) > 1
+    assert trees.cut_back(deep[0], 2) == flat[0]
+
+
 def test_price_model_round_trip(spark, data_dir):
     """A saved price model gives the same prices after loading."""
     import os
